@@ -40,7 +40,7 @@ def payload_copies(raw: DataFrame) -> DataFrame:
     )
 
 
-def quality_counts(copies: DataFrame) -> DataFrame:
+def quality_counts(copies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per distinct payload: its decoded flags weighted by its copies.
 
     Identical payloads decode identically, so each distinct payload is
@@ -54,6 +54,7 @@ def quality_counts(copies: DataFrame) -> DataFrame:
         return F.when(cond, n).otherwise(F.lit(0)).alias
 
     return copies.select(
+        *keep,
         d["transaction_id"].alias("transaction_id"),
         n.alias("rows"),
         weighted(~ok)("malformed"),
