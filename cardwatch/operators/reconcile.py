@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 from cardwatch.functions.payload import decode_json_object, period_start, to_cents
 
 PERIOD_HOURS = 6
-ZERO = F.lit(0).cast("decimal(22,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(22,2)")
 
 
 def _ts(value) -> F.Column:
@@ -42,7 +45,7 @@ def totals(rows: DataFrame, prefix: str) -> DataFrame:
     """Exactly one row: count (null amounts included) and exact amount, 0.00 if none."""
     return rows.agg(
         F.count(F.lit(1)).cast("bigint").alias(f"{prefix}_count"),
-        F.coalesce(F.sum("amount"), ZERO).cast("decimal(22,2)").alias(f"{prefix}_amount"),
+        F.coalesce(F.sum("amount"), _zero()).cast("decimal(22,2)").alias(f"{prefix}_amount"),
     )
 
 
@@ -63,9 +66,9 @@ def _side_aggs():
     is_fraud = F.col("ledger") == "fraud"
     return [
         F.count_if(is_valid).cast("bigint").alias("valid_count"),
-        F.coalesce(F.sum(F.when(is_valid, F.col("amount"))), ZERO).cast("decimal(22,2)").alias("valid_amount"),
+        F.coalesce(F.sum(F.when(is_valid, F.col("amount"))), _zero()).cast("decimal(22,2)").alias("valid_amount"),
         F.count_if(is_fraud).cast("bigint").alias("fraud_count"),
-        F.coalesce(F.sum(F.when(is_fraud, F.col("amount"))), ZERO).cast("decimal(22,2)").alias("fraud_amount"),
+        F.coalesce(F.sum(F.when(is_fraud, F.col("amount"))), _zero()).cast("decimal(22,2)").alias("fraud_amount"),
     ]
 
 
@@ -116,9 +119,9 @@ def period_reconciliation(valid: DataFrame, fraud: DataFrame, hours: int = PERIO
         "period_start",
         (F.col("period_start") + step).alias("period_end"),
         F.coalesce("valid_count", F.lit(0)).cast("bigint").alias("valid_count"),
-        F.coalesce("valid_amount", ZERO).cast("decimal(22,2)").alias("valid_amount"),
+        F.coalesce("valid_amount", _zero()).cast("decimal(22,2)").alias("valid_amount"),
         F.coalesce("fraud_count", F.lit(0)).cast("bigint").alias("fraud_count"),
-        F.coalesce("fraud_amount", ZERO).cast("decimal(22,2)").alias("fraud_amount"),
+        F.coalesce("fraud_amount", _zero()).cast("decimal(22,2)").alias("fraud_amount"),
     )
     return with_rates(out)
 
@@ -149,7 +152,7 @@ def alert_trend_by_type(fraud: DataFrame, hours: int = PERIOD_HOURS) -> DataFram
     rows = fraud.withColumn("period_start", period_start(F.col("created_at"), hours))
     return rows.groupBy("period_start", "fraud_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("alerts"),
-        F.coalesce(F.sum("amount"), ZERO).cast("decimal(22,2)").alias("amount"),
+        F.coalesce(F.sum("amount"), _zero()).cast("decimal(22,2)").alias("amount"),
         F.count_distinct("user_id").cast("bigint").alias("users"),
     )
 
