@@ -20,9 +20,19 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A topic table in Parquet, cast to the topic schema."""
+    """A topic table in Parquet, cast to the topic schema.
+
+    Decoding JSON is the costly step of every job, so it must run on all
+    cores. A large topic is split by its files and row groups; a topic that
+    yields fewer scan partitions than the cluster has task slots (a single
+    large row group, say) is spread round-robin before decoding.
+    """
     df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields])
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def stream_topic(
