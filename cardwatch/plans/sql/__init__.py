@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL statements (DuckDB dialect) of what some jobs return.
 
 Each ``.sql`` file in this folder is named for the job it describes and reads
 the tables as views under their own names. Tests compare the Spark jobs with
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> SQL text, one entry per ``.sql`` file here."""
     out = {}
     for entry in resources.files(__name__).iterdir():
