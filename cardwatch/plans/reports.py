@@ -12,10 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import reconcile, warehouse
-from cardwatch.plans.common import ledger
+from cardwatch.operators import audit, reconcile, warehouse
+from cardwatch.plans.common import ledger, topic
+from cardwatch.plans.ledgers import screen_and_store_run
 from cardwatch.session import work_dir
+from cardwatch.sources.ledger_store import LedgerStore
 from cardwatch.sources.schemas import FRAUD_LEDGER_COLUMNS
+from cardwatch.sources.tables import table_path
 
 UTC = dt.timezone.utc
 DEFAULT_RANGE = (dt.datetime(2026, 3, 8, 0, 0, tzinfo=UTC), dt.datetime(2026, 3, 8, 6, 0, tzinfo=UTC))
@@ -128,3 +131,21 @@ def ledger_audit_trail_check(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.audit_trail_check(ledger(spark, folder, "valid"), "valid").unionByName(
         reconcile.audit_trail_check(ledger(spark, folder, "fraud"), "fraud")
     )
+
+
+def ingress_audit_run(spark: SparkSession, folder: str, root: str, strict: bool = False) -> DataFrame:
+    """Screen and store the topic below ``root``, then account for every message.
+
+    The audit runs against the ledgers as they stand after the load (the
+    given ledgers plus the rows this load inserted), so it shows whether the
+    load accounted for everything that arrived.
+    """
+    screen_and_store_run(spark, folder, root, strict=strict).count()
+    valid = LedgerStore(spark, "valid", table_path(folder, "valid_transactions"), f"{root}/valid_ledger").read()
+    fraud = LedgerStore(spark, "fraud", table_path(folder, "fraud_transactions"), f"{root}/fraud_ledger").read()
+    return audit.ingress_audit(topic(spark, folder), valid, fraud)
+
+
+def ingress_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction message accounted for after a screen-and-store load, with a real balanced flag."""
+    return ingress_audit_run(spark, folder, work_dir(spark, "ingress_audit"))

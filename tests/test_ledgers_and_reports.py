@@ -108,3 +108,14 @@ def test_export_reads_back_with_text_partitions(spark, data_dir, tmp_path):
     empty_end = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
     path = warehouse.export_period(reports.ledger(spark, folder, "valid"), str(tmp_path), empty_end)
     assert spark.read.parquet(path).count() == 0
+
+
+def test_ingress_audit_accounts_for_every_message(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = {r.audit_class: r for r in reports.ingress_audit_run(spark, folder, work_dir(spark, "test_audit")).collect()}
+    total = spark.read.parquet(f"{folder}/tx_messages.parquet").count()
+    assert sum(r.messages for r in rows.values()) == total
+    assert rows["missing"].messages == 0 and rows["missing"].balanced
+    strict = {r.audit_class: r for r in reports.ingress_audit_run(
+        spark, folder, work_dir(spark, "test_audit_strict"), strict=True).collect()}
+    assert strict["both"].messages <= rows["both"].messages
