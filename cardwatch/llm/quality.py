@@ -1,9 +1,10 @@
-"""Document quality by weak supervision: rules vote or abstain, and a latent-class model weighs them.
+"""Document quality by weak supervision: rules vote or abstain, and their estimated accuracies weigh the votes.
 
-Each rule votes "good" (1) or "bad" (-1) or abstains (0). Texts are counted by
-their pattern of votes - at most 3 ** len(RULES) patterns, whatever the corpus
-holds - and expectation-maximisation over that small table estimates how
-accurate each rule is. A text's posterior probability of being good decides,
+Each rule knows one sign of bad text, or of good text: where it sees the sign it
+votes "bad" (-1) or "good" (1), elsewhere it abstains (0). Texts are counted by
+their pattern of votes - at most 2 ** len(RULES) patterns, whatever the corpus
+holds - and expectation-maximisation over that small table estimates how often
+each rule is right. A text's posterior probability of being good decides,
 instead of all rules having to pass. All work on texts is done with built-in
 column functions.
 """
@@ -11,20 +12,20 @@ column functions.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rule name: (condition for "bad", condition for "good"); in between the rule abstains.
+# Rule name: (its vote, the sign on which it votes).
 RULES = {
-    "symbols": ("n_symbols > 0.05 * word_chars", "n_symbols <= 0.01 * word_chars"),
-    "shouting": ("n_upper > 0.5 * word_chars", "n_upper < 0.2 * word_chars"),
-    "exclamations": ("n_exclamations > 0.3 * n_words", "n_exclamations <= 0.05 * n_words"),
-    "repeated_lines": ("n_dup_lines > 0.3 * n_lines", "n_dup_lines <= 0.1 * n_lines"),
-    "repeated_words": ("n_repeat_words > 0.3 * n_words", "n_repeat_words <= 0.1 * n_words"),
-    "word_length": ("word_chars not between 2.5 * n_words and 12 * n_words",
-                    "word_chars between 3 * n_words and 10 * n_words"),
+    "symbols": (-1, "n_symbols > 0.05 * word_chars"),
+    "shouting": (-1, "n_upper > 0.5 * word_chars"),
+    "exclamations": (-1, "n_exclamations > 0.3 * n_words"),
+    "repeated_lines": (-1, "n_dup_lines > 0.3 * n_lines"),
+    "repeated_words": (-1, "n_repeat_words > 0.3 * n_words"),
+    "word_length": (-1, "word_chars not between 2.5 * n_words and 12 * n_words"),
+    "plain_prose": (1, "n_symbols <= 0.01 * word_chars and n_upper < 0.2 * word_chars"
+                       " and n_exclamations <= 0.05 * n_words and n_repeat_words <= 0.3 * n_words"),
 }
 
 _SPACE = r"[\\x20\\x09-\\x0D]+"
@@ -77,72 +78,40 @@ def text_measures(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
 
 
 def votes(measured: DataFrame) -> DataFrame:
-    """``measured`` with ``votes``: one of 1, -1 and 0 for each rule; a text without words abstains."""
-    cast = [
-        F.when(F.col("n_words") == 0, 0).when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0)
-        for bad, good in RULES.values()
-    ]
-    return measured.withColumn("votes", F.array(*[vote.cast("int") for vote in cast]))
-
-
-@dataclass(frozen=True)
-class VoteModel:
-    """Share of good texts, and how often each rule is right when it votes on a good or a bad text."""
-
-    good: float
-    right_on_good: list[float]
-    right_on_bad: list[float]
-
-    def posterior(self, pattern: list[int]) -> float:
-        """Probability that a text with these votes is good."""
-        log_odds = math.log(self.good / (1 - self.good))
-        for vote, on_good, on_bad in zip(pattern, self.right_on_good, self.right_on_bad):
-            if vote > 0:
-                log_odds += math.log(on_good / (1 - on_bad))
-            elif vote < 0:
-                log_odds += math.log((1 - on_good) / on_bad)
-        return 1 / (1 + math.exp(-log_odds))
-
-
-def fit(patterns: dict[tuple[int, ...], int], rounds: int = 100) -> VoteModel:
-    """Expectation-maximisation over the number of texts with each vote pattern.
-
-    Starts from rules that are right four times in five, which also settles
-    which class is "good". Counts are smoothed by a Beta prior centred there, so
-    that a rule that hardly ever votes keeps its starting accuracy.
+    """``measured`` with ``votes``, one for each rule; on a text without words all abstain."""
+    cast = [F.when(F.expr(f"n_words > 0 and ({sign})"), vote).otherwise(0) for vote, sign in RULES.values()]
+    return measured.withColumn("votes", F.array(*cast))
+
+
+def estimate_accuracies(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> list[float]:
+    """How often each rule is right, by expectation-maximisation over the number of texts with each vote pattern.
+
+    Good and bad are equally likely before the votes. All rules start as right
+    four times in five, and ten such votes are added to each, so that a rule that
+    hardly ever votes keeps about that accuracy.
     """
     rules = len(next(iter(patterns), ()))
-    model = VoteModel(0.8, [0.8] * rules, [0.8] * rules)
+    right = [0.8] * rules
     for _ in range(rounds):
-        good = {p: n * model.posterior(list(p)) for p, n in patterns.items()}
-        total = sum(patterns.values())
+        good = {p: 1 / (1 + math.exp(-_log_odds(p, right))) for p in patterns}
+        voted = [sum(n for p, n in patterns.items() if p[i]) for i in range(rules)]
+        hits = [sum(n * (good[p] if p[i] > 0 else 1 - good[p]) for p, n in patterns.items() if p[i]) for i in range(rules)]
+        right = [min(max((hit + 8) / (of + 10), 0.55), 0.99) for hit, of in zip(hits, voted)]
+    return right
 
-        def right(rule: int, sign: int) -> float:
-            weight = good if sign > 0 else {p: n - good[p] for p, n in patterns.items()}
-            voted = sum(w for p, w in weight.items() if p[rule])
-            hit = sum(w for p, w in weight.items() if p[rule] == sign)
-            return min(max((hit + 8) / (voted + 10), 0.02), 0.98)
 
-        model = VoteModel(
-            min(max((sum(good.values()) + 8) / (total + 10), 0.02), 0.98),
-            [right(i, 1) for i in range(rules)],
-            [right(i, -1) for i in range(rules)],
-        )
-    return model
+def _log_odds(pattern: tuple[int, ...], right: list[float]) -> float:
+    return sum(vote * math.log(r / (1 - r)) for vote, r in zip(pattern, right))
 
 
 def judge(voted: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``voted`` with ``p_good`` and ``is_good`` (at least ``threshold``), fitted on all its rows.
+    """``voted`` with ``p_good`` and ``is_good`` (at least ``threshold``), with accuracies estimated on all its rows.
 
     ``voted`` is read twice: hand over a stored table when its votes are costly.
+    A text on which all rules abstain has ``p_good`` 0.5.
     """
     counts = voted.groupBy("votes").count().collect()
-    patterns = {tuple(row["votes"]): row["count"] for row in counts}
-    model = fit(patterns)
-    sure = F.lit(0.0)
-    log = lambda a, b: F.lit(math.log(a / b))
-    for i, (on_good, on_bad) in enumerate(zip(model.right_on_good, model.right_on_bad)):
-        vote = F.col("votes")[i]
-        sure += F.when(vote > 0, log(on_good, 1 - on_bad)).when(vote < 0, log(1 - on_good, on_bad)).otherwise(0.0)
-    p_good = 1 / (1 + F.exp(-(sure + log(model.good, 1 - model.good))))
-    return voted.withColumn("p_good", p_good).withColumn("is_good", F.col("p_good") >= threshold)
+    right = estimate_accuracies({tuple(row["votes"]): row["count"] for row in counts})
+    log_odds = sum((F.col("votes")[i] * math.log(r / (1 - r)) for i, r in enumerate(right)), F.lit(0.0))
+    judged = voted.withColumn("p_good", 1 / (1 + F.exp(-log_odds)))
+    return judged.withColumn("is_good", F.col("p_good") >= threshold)
