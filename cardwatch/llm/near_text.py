@@ -8,9 +8,9 @@ filled, with sharper concentration than independent minima give. Bands of the
 sketch propose pairs, and the full sets confirm them.
 
 Groups of copies may hold much of the corpus, so pairs are never listed within
-a group. Equal sets are one node. In a bucket, members are first compared with a
-single pivot; only members that are still in another component than the
-bucket's main one are then compared with the rest, block by block on sketches.
+a group. Equal sets are one node. In a bucket, members are first compared with two
+pivots; only members that are still in another component than the bucket's main
+one are then compared with the rest, block by block, until they are linked.
 """
 
 from __future__ import annotations
@@ -182,55 +182,62 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(found, "id", "left").withColumn("component", F.coalesce("found", "id")).drop("found")
 
 
-def _pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's members paired with one of them, where their components differ."""
-    pick = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("pivot")
-    joined = members.join(members.groupBy("bucket").agg(pick), "bucket")
-    joined = joined.where(F.col("component") != F.col("pivot.component"))
-    return joined.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each bucket's members paired with two of them, the same few ones wherever they meet."""
+    pick = [F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")) for turn in range(2)]
+    pivots = members.groupBy("bucket").agg(F.array(*pick).alias("pivots"))
+    joined = members.join(pivots, "bucket").select("id", F.explode("pivots.id").alias("pivot")).where("id != pivot")
+    return joined.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
-def _straggler_pairs(members: DataFrame, sketched: DataFrame, best: int | None) -> DataFrame:
-    """Pairs of different components in one bucket whose sketches agree enough.
+def _straggler_pairs(members: DataFrame, sketched: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Linked pairs of different components in one bucket, enough of them to join all that are linked.
 
     Members outside their bucket's main component are compared with all others;
-    members of the main component are not compared with each other. With
-    ``best``, a member keeps only so many partners in a pair of blocks.
+    members of the main component are not compared with each other. Sketches
+    tell which sets to compare, and one link to a component is enough.
     """
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"), F.mode("component", True).alias("main"), F.min("component").alias("low"),
         F.max("component").alias("high"))
     buckets = buckets.where("size > 2 and low < high").drop("low", "high")
-    open_members = members.join(buckets, "bucket").join(sketched, "id")
+    open_members = members.join(buckets, "bucket").join(sketched, "id").join(sets, "id")
     apart = F.col("component") != F.col("main")
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / _BLOCK))
     blocks = open_members.groupBy("bucket", "band", apart.alias("apart"), block.alias("block")).agg(
-        F.collect_list(F.struct("id", "component", "sketch")).alias("rows"))
+        F.collect_list(F.struct("id", "component", "sketch", "shingles")).alias("rows"))
     left = blocks.where("apart").select("bucket", "band", F.col("block").alias("number"), F.col("rows").alias("left"))
     right = blocks.select("bucket", "apart", "block", F.col("rows").alias("right"))
-    pairs = left.join(right, "bucket").where("not apart or number <= block").select("band", "left", "right")
+    pairs = left.join(right, "bucket").where("not apart or number <= block")
+    # A hot bucket has many pairs of blocks: deal them out one by one.
+    pairs = pairs.repartition("bucket", "number", "apart", "block").select("band", "left", "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def unpack(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            ids, components, sketch = rows.flatten()
+        def unpack(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+            ids, components, sketch, shingles = rows.flatten()
             table = np.frombuffer(b"".join(sketch.to_pylist()), dtype=np.uint16).reshape(-1, BINS)
-            return ids.to_numpy(zero_copy_only=False), components.to_numpy(zero_copy_only=False), table
+            own = [row.values.to_numpy() for row in shingles]
+            return ids.to_numpy(zero_copy_only=False), components.to_numpy(zero_copy_only=False), table, own
 
         for batch in batches:
             firsts, seconds = [], []
             for i in range(batch.num_rows):
                 band = batch.column(0)[i].as_py()
-                (a, of_a, x), (b, of_b, y) = (unpack(batch.column(c)[i].values) for c in (1, 2))
+                (a, of_a, x, sets_a), (b, of_b, y, sets_b) = (unpack(batch.column(c)[i].values) for c in (1, 2))
                 for row in range(len(a)):
                     same = y == x[row]
                     agree = same.mean(axis=1)
-                    # A pair that meets in several buckets is reported by the first band they share.
+                    # A pair that meets in several buckets is compared in the first band they share.
                     earlier = same[:, : band * ROWS].reshape(len(b), band, ROWS).all(axis=2).any(axis=1)
                     hits = np.flatnonzero((agree >= _AGREE) & (of_b != of_a[row]) & ~earlier)
-                    if best is not None:
-                        hits = hits[np.argsort(-agree[hits], kind="stable")[:best]]
-                    firsts.extend([a[row]] * len(hits))
-                    seconds.extend(b[hits])
+                    linked = set()
+                    for hit in hits[np.argsort(-agree[hits], kind="stable")]:
+                        if of_b[hit] not in linked:
+                            shared = len(np.intersect1d(sets_a[row], sets_b[hit], assume_unique=True))
+                            if 100 * shared >= percent * (len(sets_a[row]) + len(sets_b[hit]) - shared):
+                                linked.add(of_b[hit])
+                                firsts.append(a[row])
+                                seconds.append(b[hit])
             kind = batch.column(1).type.value_type.field("id").type
             yield pa.record_batch([pa.array(firsts, kind), pa.array(seconds, kind)], ["a", "b"])
 
@@ -263,15 +270,9 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 7
     sets = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
     sets = stored(shingle_sets(sets, "id", "text"), "shingles")
 
-    links = None
-    current = members.withColumn("component", F.col("id"))
-    steps = [lambda m, turn=turn: _pivot_pairs(m, turn) for turn in range(2)]
-    steps += [lambda m, best=best: _straggler_pairs(m, sketched, best) for best in (2, None)]
-    for step in steps:
-        found = stored(_similar(step(current), sets, percent), "links")
-        links = found if links is None else links.union(found)
-        current = stored(_labelled(members, links), "labelled")
-
+    links = stored(_similar(_pivot_pairs(members), sets, percent), "links")
+    labelled = stored(_labelled(members, links), "labelled")
+    links = links.union(_straggler_pairs(labelled, sketched, sets, percent))
     found = connected_components(links).toDF("first_id", "found")
     classes = classes.join(found, "first_id", "left").select("set_hash", F.coalesce("found", "first_id").alias("class"))
     grouped = profiled.drop("sketch").join(classes, "set_hash", "left")
