@@ -13,10 +13,12 @@ from cardwatch.sources.schemas import struct_of
 
 # ISO-8601 date-time accepted on the wire: date, 'T' or a space, time with an
 # optional fraction of up to six digits, then an optional 'Z' or +HH:MM/-HH:MM.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _CORRUPT = "_corrupt_record"
+# JSON as the standard has it: no single quotes, and NaN or Infinity is no number.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(payload: Column) -> Column:
@@ -29,21 +31,25 @@ def decode_json_object(payload: Column, fields) -> Column:
 
     The result has every field plus ``is_object``: true when the payload is
     valid UTF-8 holding one JSON object. Anything else (empty, truncated,
-    ``null``, an array, a bare value, invalid UTF-8) gives nulls in all fields.
+    ``null``, an array, a bare value or NaN, single quotes, a second object or
+    other text behind the first, invalid UTF-8) gives nulls in all fields.
     Fields are taken by exact name; a double field is null unless the value
-    is a JSON number. One JSON parse per message: the object check re-parses
-    only the rare payloads the first parse flags as corrupt.
+    is a JSON number. One JSON parse per message: only payloads that the first
+    parse flags, or that go on behind their first closing brace, are parsed again.
     """
     text = payload.cast("string")
     schema = struct_of(fields).add(_CORRUPT, "string")
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT, **_STRICT})
+    ends = F.instr(text, "}") == F.length(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     is_object = (
         payload.isNotNull()
         & parsed.isNotNull()
         & F.is_valid_utf8(text)
         & F.when(parsed[_CORRUPT].isNull(), F.lit(True)).otherwise(
-            F.json_object_keys(text).isNotNull()
+            F.from_json(text, "map<string,string>", _STRICT).isNotNull()
         )
+        & F.when(ends, F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
     )
     return F.struct(
         *[F.when(is_object, parsed[name]).alias(name) for name, _ in fields],

@@ -207,4 +207,9 @@ def insert_rows(
     first = first_per_id(rows, order)
     fresh = new_rows(first, ledger)
     cols = [c for c in ledger.columns if c != "created_at"]
-    return fresh.select(*cols, load_time(loaded_at).alias("created_at"))
+    # A clock that runs behind never dates a row before those already stored.
+    last = ledger.agg(F.unix_micros(F.max("created_at").cast("timestamp"))).first()[0]
+    created = load_time(loaded_at)
+    if last is not None:
+        created = F.greatest(created, F.timestamp_micros(F.lit(last + 1)))
+    return fresh.select(*cols, created.alias("created_at"))

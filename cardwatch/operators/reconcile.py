@@ -111,7 +111,7 @@ def period_reconciliation(valid: DataFrame, fraud: DataFrame, hours: int = PERIO
     rows = tagged_union(valid, fraud).withColumn("period_start", period_start(F.col("created_at"), hours))
     per_period = rows.groupBy("period_start").agg(*_side_aggs())
     step = F.expr(f"INTERVAL {hours} HOURS")
-    bounds = rows.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi"))
+    bounds = per_period.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi"))
     periods = bounds.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", step)).alias("period_start")
     )

@@ -68,7 +68,7 @@ def location_counts(tx: DataFrame, exact: bool = True, minutes: int = WINDOW_MIN
             F.count_distinct(loc).alias("distinct_locations")
         )
     else:
-        est = F.approx_count_distinct(loc, 0.01)
+        est = F.approx_count_distinct(loc, 0.05)
         lo, hi = F.min(loc), F.max(loc)
         agg = w.groupBy("user_id", "window_start").agg(
             F.when(lo.isNull(), F.lit(0))
@@ -152,29 +152,26 @@ def _neighbour_summary(tx: DataFrame, minutes: int) -> DataFrame:
         F.min(F.when(F.col("_rf") == 2, F.col("first_t"))).alias("first2_t"),
     )
     step = F.expr(f"INTERVAL {minutes} MINUTES")
-    null_ts = F.lit(None).cast("timestamp")
-    null_s = F.lit(None).cast("string")
-    own = per_window.select(
-        "user_id", "window_start", "lo", "hi",
-        null_s.alias("p_loc"), null_ts.alias("p1"), null_ts.alias("p2"),
-        null_s.alias("n_loc"), null_ts.alias("n1"), null_ts.alias("n2"),
+    fields = ["lo", "hi", "p_loc", "p1", "p2", "n_loc", "n1", "n2"]
+
+    def keyed(start, **known):
+        """One re-keyed summary: the fields it knows, the others null."""
+        kind = lambda name: "timestamp" if name[1:] in "12" else "string"
+        values = [known.get(name, F.lit(None).cast(kind(name))).alias(name) for name in fields]
+        return F.struct(start.alias("window_start"), *values)
+
+    start = F.col("window_start")
+    views = F.array(
+        keyed(start, lo=F.col("lo"), hi=F.col("hi")),
+        keyed(start + step, p_loc=F.col("last1_loc"), p1=F.col("last1_t"), p2=F.col("last2_t")),
+        keyed(start - step, n_loc=F.col("first1_loc"), n1=F.col("first1_t"), n2=F.col("first2_t")),
     )
-    as_prev = per_window.select(
-        "user_id", (F.col("window_start") + step).alias("window_start"),
-        null_s.alias("lo"), null_s.alias("hi"),
-        F.col("last1_loc").alias("p_loc"), F.col("last1_t").alias("p1"), F.col("last2_t").alias("p2"),
-        null_s.alias("n_loc"), null_ts.alias("n1"), null_ts.alias("n2"),
-    )
-    as_next = per_window.select(
-        "user_id", (F.col("window_start") - step).alias("window_start"),
-        null_s.alias("lo"), null_s.alias("hi"),
-        null_s.alias("p_loc"), null_ts.alias("p1"), null_ts.alias("p2"),
-        F.col("first1_loc").alias("n_loc"), F.col("first1_t").alias("n1"), F.col("first2_t").alias("n2"),
+    return (
+        per_window.select("user_id", F.inline(views))
+        .groupBy("user_id", "window_start")
+        .agg(*[F.max(c).alias(c) for c in fields])
+        .filter(F.col("lo").isNotNull())
     )
-    parts = own.unionByName(as_prev).unionByName(as_next)
-    return parts.groupBy("user_id", "window_start").agg(
-        *[F.max(c).alias(c) for c in ["lo", "hi", "p_loc", "p1", "p2", "n_loc", "n1", "n2"]]
-    ).filter(F.col("lo").isNotNull())
 
 
 def rolling_flag(minutes: int = WINDOW_MINUTES):
@@ -222,6 +219,22 @@ def travel_flags(tx: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     )
 
 
+def screen(tx: DataFrame, threshold: float = 5000.0, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """The alerts of :func:`high_value` and :func:`impossible_travel` together, in one pass over the rows.
+
+    A transaction that both rules flag gives two alerts.
+    """
+    bad = _window_span(tx, minutes).filter(F.col("_lo") != F.col("_hi"))
+    bad = bad.select("user_id", "window_start", F.lit(True).alias("_travel"))
+    joined = with_window(tx, minutes).join(bad, ["user_id", "window_start"], "left")
+    alert = lambda kind, reason: F.struct(F.lit(kind).alias("fraud_type"), F.lit(reason).alias("fraud_reason"))
+    flags = F.array(
+        F.when(F.col("amount") > threshold, alert(HIGH_VALUE, f"amount > {threshold:g}")),
+        F.when(F.col("_travel"), alert(IMPOSSIBLE_TRAVEL, TRAVEL_REASON)),
+    )
+    return joined.select(*tx.columns, F.inline(F.array_compact(flags)))
+
+
 def combine_alerts(*alerts: DataFrame) -> DataFrame:
     """Bag union of alert outputs by column name."""
     out = alerts[0]

@@ -9,7 +9,6 @@ values are read back as text with an explicit schema, so ``month=03`` stays
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,21 +89,25 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(f"{root.rstrip('/')}/valid_transactions")
 
 
-def export_backfill(valid: DataFrame, root: str, hours: int = PERIOD_HOURS) -> list[dt.datetime]:
+def export_backfill(
+    valid: DataFrame, root: str, hours: int = PERIOD_HOURS, other: DataFrame | None = None
+) -> list[dt.datetime]:
     """Export every aligned period in one job, one folder per period end.
 
     All periods are written by a single dynamic-overwrite job partitioned by
     the period end, so only those folders are replaced. Rows are range-
     partitioned on (period end, event time): a large period is split over
     many tasks and its part files follow event-time order. Periods without rows
-    between the first and the last get a schema-only file of their own.
+    between the first and the last get a schema-only file of their own; ``other``
+    is a further ledger whose periods count for the first and the last. Rows
+    without ``created_at`` belong to no period and are left out.
     Returns the period ends.
     """
     spark = valid.sparkSession
     step = F.expr(f"INTERVAL {hours} HOURS")
     rows = valid.select(*EXPORT_COLUMNS).withColumn(
         "_end", period_start(F.col("created_at"), hours) + step
-    )
+    ).filter(F.col("_end").isNotNull())
     out = rows.select(*EXPORT_COLUMNS, *partition_values(F.col("_end")))
     target = f"{root.rstrip('/')}/valid_transactions"
     (
@@ -115,8 +118,11 @@ def export_backfill(valid: DataFrame, root: str, hours: int = PERIOD_HOURS) -> l
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(target)
     )
+    reach = rows.select("_end")
+    if other is not None:
+        reach = reach.union(other.select(period_start(F.col("created_at"), hours) + step))
     ends = (
-        rows.agg(F.min("_end").alias("lo"), F.max("_end").alias("hi"))
+        reach.agg(F.min("_end").alias("lo"), F.max("_end").alias("hi"))
         .select(F.explode(F.sequence("lo", "hi", step)).alias("end"))
         .join(rows.select(F.col("_end").alias("end")).distinct(), "end", "left_anti")
     )
@@ -158,13 +164,7 @@ def write_reports(reports: DataFrame, folder: str) -> list[str]:
 
 
 def _write_text_file(spark: SparkSession, target: str, text: str) -> None:
-    if "://" not in target or target.startswith("file://"):
-        local = target.removeprefix("file://")
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with open(local, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
-    # Shared file systems (HDFS, object stores) through the Hadoop client.
+    """Write through the Hadoop client, which resolves the path as Spark does everywhere else."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(target)

@@ -65,7 +65,7 @@ def warehouse_export(spark: SparkSession, folder: str, end=DEFAULT_PERIOD_END) -
 
 
 def export_backfill_run(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    warehouse.export_backfill(ledger(spark, folder, "valid"), root)
+    warehouse.export_backfill(ledger(spark, folder, "valid"), root, other=ledger(spark, folder, "fraud"))
     return warehouse.read_export(spark, root)
 
 

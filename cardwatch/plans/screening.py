@@ -34,8 +34,11 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot be screened, with the reason."""
-    return decode.quarantine(topic(spark, folder))
+    """Write the records that cannot be screened, with the reason, to a quarantine table and return it."""
+    path = f"{work_dir(spark, 'quarantine_bad_messages')}/quarantine"
+    bad = decode.quarantine(topic(spark, folder))
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +87,7 @@ def travel_rule_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_alerts(t: DataFrame) -> DataFrame:
     """Both rules' alerts over screened transactions, bag union."""
-    return rules.combine_alerts(rules.high_value(t), rules.impossible_travel(t))
+    return rules.screen(t)
 
 
 def combined_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,11 @@ never leaves partial or doubled rows. One writer per ledger at a time.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.sources.schemas import ledger_schema
-from cardwatch.sources.tables import conform_ledger, read_ledger
+from cardwatch.sources.tables import conform_ledger, read_if_written, read_ledger
 
 
 class LedgerStore:
@@ -30,11 +29,8 @@ class LedgerStore:
         return read_ledger(self.spark, self.base_path, self.kind)
 
     def _loads(self, exclude_load: str | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.store_path)
-        except AnalysisException:
-            return None
-        if "load_id" not in df.columns:
+        df = read_if_written(self.spark, self.store_path)
+        if df is None or "load_id" not in df.columns:
             return None
         if exclude_load is not None:
             df = df.filter(F.col("load_id") != F.lit(exclude_load))

@@ -9,6 +9,7 @@ either.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +20,35 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
+def read_topic(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
     """A topic table in Parquet, cast to the topic schema.
 
-    Decoding JSON is the costly step of every job, so it must run on all
-    cores. A large topic is split by its files and row groups; a topic that
-    yields fewer scan partitions than the cluster has task slots (a single
-    large row group, say) is spread round-robin before decoding.
+    A topic is decoded in as many tasks as its files and row groups allow.
+    ``spread`` deals the messages out to so many partitions first, which pays
+    only for a topic captured in very few, very large row groups.
     """
     df = spark.read.parquet(path)
     df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields])
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df
+    return df.repartition(spread) if spread else df
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing has been written there.
+
+    Any other fault, such as a folder that cannot be read, is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming checkpoint gives its query: unique to it and kept over restarts."""
+    rows = spark.read.text(f"{checkpoint.rstrip('/')}/metadata")
+    return rows.select(F.get_json_object("value", "$.id")).first()[0]
 
 
 def stream_topic(

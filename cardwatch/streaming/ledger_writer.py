@@ -2,7 +2,8 @@
 micro-batch into its ledger.
 
 Each micro-batch is one load of the :class:`LedgerStore` with load id
-``batch-<epoch>``. A failed batch raises, the query stops, and the restart
+``<query id>-<epoch>``. The query id belongs to the checkpoint, so a writer that
+starts afresh with a new checkpoint adds to the ledger and replaces nothing. A failed batch raises, the query stops, and the restart
 re-runs the same epoch: its load folder is replaced and excluded from the
 "already stored" check, so a retry leaves no partial or doubled rows. Ids
 stored by earlier batches or runs are never written again. Refused messages
@@ -18,13 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators import ledger
 from cardwatch.sources.ledger_store import LedgerStore
+from cardwatch.sources.tables import stream_id
 
 
-def upsert_batch(store: LedgerStore, kind: str, quarantine_path: str):
+def upsert_batch(store: LedgerStore, kind: str, quarantine_path: str, checkpoint: str):
     """The ``foreachBatch`` function loading one micro-batch into ``store``."""
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        load_id = f"batch-{epoch_id:012d}"
+        load_id = f"{stream_id(store.spark, checkpoint)}-{epoch_id:012d}"
         batch = batch.persist()
         try:
             ledger.ledger_rejects(batch, kind).write.mode("overwrite").parquet(
@@ -50,7 +52,7 @@ def start_ledger_writer(
     """Start the writer of the ``fraud`` or ``valid`` ledger from its topic stream."""
     trigger = trigger or {"processingTime": "0 seconds"}
     return (
-        raw_stream.writeStream.foreachBatch(upsert_batch(store, kind, quarantine_path))
+        raw_stream.writeStream.foreachBatch(upsert_batch(store, kind, quarantine_path, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -14,18 +14,18 @@ A batch's new payloads are found by anti-joining its distinct digests with
 ``seen`` (restricted first to the batch's ids by a semi join); ids that
 appear for the first time, or reach a second distinct payload, are counted
 from the same join. The summary at any time is the sum of the deltas.
-Batches are keyed by epoch and written with overwrite, so a retried batch
+Batches are keyed by the checkpoint's query id and epoch, and written with overwrite, so a retried batch
 replaces its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.quality import QUALITY_COLUMNS, payload_copies, quality_counts
+from cardwatch.sources.tables import read_if_written, stream_id
 
 _FLAGS = [
     "malformed",
@@ -43,19 +43,16 @@ def _digest(payload):
 
 
 def _read_or_none(spark: SparkSession, path: str, exclude_batch: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.filter(F.col("batch") != F.lit(exclude_batch))
+    df = read_if_written(spark, path)
+    return None if df is None else df.filter(F.col("batch") != F.lit(exclude_batch))
 
 
-def update_batch(root: str):
+def update_batch(root: str, checkpoint: str):
     """The ``foreachBatch`` function adding one micro-batch to the running counts."""
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        tag = f"{epoch_id:012d}"
+        tag = f"{stream_id(spark, checkpoint)}-{epoch_id:012d}"
         copies = payload_copies(batch).withColumn("digest", _digest(F.col("payload")))
         counted = quality_counts(copies, keep=("digest",))
         counted = counted.persist()
@@ -114,7 +111,7 @@ def start_quality_summary(
 ) -> StreamingQuery:
     trigger = trigger or {"processingTime": "0 seconds"}
     return (
-        raw_stream.writeStream.foreachBatch(update_batch(root))
+        raw_stream.writeStream.foreachBatch(update_batch(root, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
