@@ -114,7 +114,7 @@ def train(
     return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def predict(docs: DataFrame, text: str, model: LanguageModel, *keep: Column) -> DataFrame:
+def predict(docs: DataFrame, text: str, model: LanguageModel, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``score``, one row for each row of ``docs``.
 
     The whole text is scored. A null or empty text, or one without a letter,

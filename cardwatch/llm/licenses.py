@@ -80,7 +80,7 @@ def normalised(sentence: str) -> str:
 def find_licenses(
     docs: DataFrame,
     text: str,
-    *keep: Column,
+    *keep: Column | str,
     sentences: dict[str, str] = SENTENCES,
     rules: list[tuple[str, list[str]]] = RULES,
 ) -> DataFrame:

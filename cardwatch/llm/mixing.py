@@ -59,7 +59,7 @@ def mix(
     text: str,
     source: str,
     key: str,
-    *keep: Column,
+    *keep: Column | str,
     cycle: tuple[int, ...] = (3, 1, 2),
     share: float = 1.5,
     most_epochs: int = 2,
@@ -69,6 +69,7 @@ def mix(
 
     ``size`` is the text's number of words (0 for null), ``taken`` the words the
     mix takes of it, repeats counted: every complete epoch takes the whole text.
+    To keep columns that bear one of these names, hand them over as one struct.
     Runs agree, because keys come from a hash of ``key``, the text's length and
     ``seed``. Rows whose keys are equal (repeated rows) share the edge of a budget evenly.
     """
@@ -102,7 +103,8 @@ def mix(
     cuts = inside.where("until >= wanted and until - words < wanted").select(
         "of", F.col("draw").alias("edge"), F.floor(missing / F.col("ties")).alias("part"))
     plan = stored(targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mixture")
-    mixed = draw.join(plan, F.col("__source").eqNullSafe(F.col("source")))
+    plan = plan.withColumnRenamed("source", "__of")
+    mixed = draw.join(plan, F.col("__source").eqNullSafe(F.col("__of")))
     once = F.when(F.col("__draw") < F.col("edge"), F.col("size"))
     once = once.when(F.col("__draw") == F.col("edge"), F.least("size", "part"))
     taken = F.col("epochs") * F.col("size") + F.coalesce(once, F.lit(0))

@@ -252,11 +252,12 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 7
     Texts are linked when 100 x shared shingles >= ``percent`` x all shingles of
     both (``percent`` 75 or more). ``component`` is the smallest id reachable
     over links, and that row is ``kept``. A null text or one without words has
-    no shingles and stays alone. Ids should be unique; rows that share an id
-    count as one document.
+    no shingles and stays alone. Rows that share an id count as one document, and
+    rows without an id are copies of others or stay alone.
     """
     profiled = stored(profiles(docs, key, text), "profiles")
     classes = profiled.where("n_shingles > 0").groupBy("set_hash").agg(F.min("id").alias("first_id"))
+    classes = classes.where("first_id is not null")
     classes = stored(classes, "classes")
     sketched = profiled.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").select("id", "sketch")
     width = 2 * ROWS
@@ -277,4 +278,4 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 7
     classes = classes.join(found, "first_id", "left").select("set_hash", F.coalesce("found", "first_id").alias("class"))
     grouped = profiled.drop("sketch").join(classes, "set_hash", "left")
     component = F.coalesce("class", "id")
-    return grouped.select("id", "n_shingles", component.alias("component"), (component == F.col("id")).alias("kept"))
+    return grouped.select("id", "n_shingles", component.alias("component"), component.eqNullSafe(F.col("id")).alias("kept"))

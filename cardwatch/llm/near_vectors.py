@@ -196,7 +196,7 @@ def group_near_vectors(vectors: DataFrame, key: str, vector: str, cosine: float
     names = F.when(F.col("vector").isNotNull(), F.struct(F.xxhash64(plain), F.xxhash64(plain, F.lit(1))))
     rows = rows.withColumn("name", names)
     classes = rows.where("name is not null").groupBy("name")
-    classes = stored(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
+    classes = stored(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")).where("id is not null"), "vectors")
     named = rows.select("id", "name")
     if classes.isEmpty():
         return named.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"), F.lit(True).alias("kept"))
@@ -208,4 +208,4 @@ def group_near_vectors(vectors: DataFrame, key: str, vector: str, cosine: float
     component = F.coalesce("class", "id")
     return named.join(table, "name", "left").select(
         "id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component"),
-        (component == F.col("id")).alias("kept"))
+        component.eqNullSafe(F.col("id")).alias("kept"))

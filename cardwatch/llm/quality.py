@@ -43,7 +43,7 @@ aggregate(
 """
 
 
-def text_measures(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
+def text_measures(docs: DataFrame, text: str, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` with counts over each whole text; a null text has no words.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (``#*$%&|<>``),

@@ -121,7 +121,7 @@ def _expression(tree: str) -> str:
     return read(0)[0]
 
 
-def scan(docs: DataFrame, text: str, model: RandomForestClassificationModel, *keep: Column) -> DataFrame:
+def scan(docs: DataFrame, text: str, model: RandomForestClassificationModel, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` with ``findings`` and ``clean_text``, one row for each row of ``docs``.
 
     ``findings`` is an array of every candidate in text order: ``start`` (code

@@ -88,7 +88,7 @@ class WordCounts:
         return [sum(map(self.known.__getitem__, of)) for of in words]
 
 
-def count_tokens(docs: DataFrame, text: str, tokenizer_path: str, *keep: Column) -> DataFrame:
+def count_tokens(docs: DataFrame, text: str, tokenizer_path: str, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` with ``n_bytes`` (UTF-8) and ``n_tokens`` of the whole text.
 
     One row for each row of ``docs``; a null text counts as empty. Special

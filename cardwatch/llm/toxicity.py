@@ -50,8 +50,8 @@ def telling_words(labelled: DataFrame, most: int = 256, least_texts: int = 5, le
             for text, severity in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen[int(severity > 0)].update(_word_counts(text).keys())
             for toxic, words in seen.items():
-                columns = [list(words), [toxic] * len(words), list(words.values())]
-                yield pa.record_batch([pa.array(columns[0], pa.string()), *columns[1:]], ["word", "toxic", "n"])
+                numbers = [pa.array(c, pa.int64()) for c in ([toxic] * len(words), list(words.values()))]
+                yield pa.record_batch([pa.array(list(words), pa.string()), *numbers], ["word", "toxic", "n"])
 
     texts = {bool(row["toxic"]): row["n"] for row in
              labelled.groupBy((F.col("severity") > 0).alias("toxic")).agg(F.count("*").alias("n")).collect()}
@@ -148,7 +148,7 @@ def train(labelled: DataFrame, key: str, most_texts: int = 20_000, grades_of_tox
     return SeverityModel(dict(zip(words, weights.tolist())), thresholds)
 
 
-def score(docs: DataFrame, text: str, model: SeverityModel, *keep: Column) -> DataFrame:
+def score(docs: DataFrame, text: str, model: SeverityModel, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` with ``p_toxic``, ``severity`` (expected grade) and ``is_toxic`` (p_toxic over one half).
 
     One row for each row of ``docs``. A null or empty text holds no telling word
