@@ -9,7 +9,7 @@ import numpy as np
 from cardwatch.llm.token_counts import load_tokenizer
 
 # Words remembered by one Python worker before it starts afresh.
-_REMEMBERED = 200_000
+_REMEMBERED = 1_000_000
 # Between a visible character and a space before another, such a tokenizer always splits.
 _SAFE = re.compile(r"(?<=\S)(?= \S)")
 _BEHIND_SPACE = [" " + c for c in map(chr, range(0x3001)) if c.isspace()]
