@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ BLOCK = 4096
 # Combinations kept for each length, those with the most material first.
 _CHOICES = 4
 _ID_BYTES = 4
+# Text encoded at once, about: the more, the fewer words are encoded again.
+_SLICE_BYTES = 1 << 24
 
 
 def combinations(counts: np.ndarray) -> np.ndarray:
@@ -150,7 +153,7 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer_path: str, end_id: int
     schema = chosen.select("doc_id").schema
     for name in names[1:]:
         schema = schema.add(name, "long")
-    end = end_id.to_bytes(_ID_BYTES, "little")
+    end_mark = end_id.to_bytes(_ID_BYTES, "little")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer_path)
@@ -164,13 +167,14 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer_path: str, end_id: int
 
         for batch in batches:
             key_type = batch.schema.field(0).type
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = words.encode([t or "" for t in part.column(1).to_pylist()])
-                for doc_id, of in zip(part.column(0).to_pylist(), ids):
-                    packer.add(doc_id, of + end)
-                if len(packer.remainders) >= BLOCK:
-                    packer.pack(last=False)
+            bytes_before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // _SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(bytes_before)) + 1).tolist(), batch.num_rows]
+            for at, end in zip(cuts, cuts[1:]):
+                part = batch.slice(at, end - at)
+                for doc_id, ids in zip(part.column(0).to_pylist(), words.encode(part.column(1))):
+                    packer.add(doc_id, ids + end_mark)
+                    if len(packer.remainders) >= BLOCK:
+                        packer.pack(last=False)
                 if packer.rows:
                     yield taken()
         if packer.remainders:

@@ -1,18 +1,22 @@
-"""Token ids of texts for byte-level tokenizers, each distinct word encoded once per worker."""
+"""Token ids of many texts for byte-level tokenizers, each distinct word encoded once."""
 
 from __future__ import annotations
 
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from cardwatch.llm.token_counts import load_tokenizer
 
-# Words remembered by one Python worker before it starts afresh.
-_REMEMBERED = 1_000_000
 # Between a visible character and a space before another, such a tokenizer always splits.
 _SAFE = re.compile(r"(?<=\S)(?= \S)")
-_BEHIND_SPACE = [" " + c for c in map(chr, range(0x3001)) if c.isspace()]
+# The sign that stands for a space in the vocabulary of byte-level tokenizers.
+_SPACE = "Ġ"
+_ID_BYTES = 4
+# Words encoded in one call.
+_WORDS = 1 << 15
 
 
 class WordIds:
@@ -25,22 +29,53 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> list[str]:
-        if any(special in text for special in self.special):
-            return [text]
-        if text.endswith(" ") or any(pair in text for pair in _BEHIND_SPACE):
-            return _SAFE.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, whole; an empty text has none."""
-        pieces = [self._pieces(text) for text in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        new = list(set().union(*pieces) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((piece, np.array(e.ids, dtype="<u4").tobytes()) for piece, e in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, of)) for of in pieces]
+        size = self.tokenizer.get_vocab_size()
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith(_SPACE) for i in range(size)])
+
+    def _ids(self, parts: list[str]) -> list[np.ndarray]:
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4") for e in encoded]
+
+    def _has_special(self, strings: pa.Array) -> np.ndarray:
+        found = np.zeros(len(strings), dtype=bool)
+        for special in self.special:
+            found |= pc.match_substring(strings, special).to_numpy(zero_copy_only=False)
+        return found
+
+    def _careful(self, text: str) -> bytes:
+        """The ids of a text with runs of white space or special strings: split only where that is safe."""
+        parts = [text] if any(special in text for special in self.special) else _SAFE.split(text)
+        return np.concatenate(self._ids(parts)).tobytes()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, whole; an empty or null text has none."""
+        if not len(texts):
+            return []
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        split = pc.split_pattern(texts, " ")
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        words = split.flatten()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        blank = pc.or_(pc.equal(distinct, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(distinct, 0, 1)))
+        apart = ~(blank.to_numpy(zero_copy_only=False) | self._has_special(distinct))
+        # Words are encoded in long lines, with any word in place of those that depend on their neighbours: the
+        # tokens that start with a space tell the words apart. A text's first word has no space before it.
+        known = pc.if_else(pa.array(apart), distinct, "x").to_pylist()
+        lines = (" " + " ".join(known[at : at + _WORDS]) for at in range(0, len(known), _WORDS))
+        spaced = np.concatenate([self._ids([line])[0] for line in lines])
+        firsts = self._ids(words.take(pa.array(bounds[:-1])).to_pylist())
+        starts = np.concatenate([np.flatnonzero(self.opens[spaced]), len(spaced) + np.cumsum([0, *map(len, firsts)])])
+        buffers = [None, pa.py_buffer(starts * _ID_BYTES), pa.py_buffer(np.concatenate([spaced, *firsts]))]
+        table = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(distinct) + len(texts), buffers)
+        codes = coded.indices.to_numpy().copy()
+        codes[bounds[:-1]] = len(distinct) + np.arange(len(texts))
+        ids = table.take(pa.array(codes))
+        apart = np.concatenate([apart, np.ones(len(texts), dtype=bool)])[codes]
+        whole = np.logical_and.reduceat(apart, bounds[:-1]) & ~self._has_special(texts)
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[bounds].tolist()
+        data = memoryview(ids.buffers()[2])
+        return [
+            bytes(data[ends[i] : ends[i + 1]]) if whole[i] else self._careful(texts[i].as_py())
+            for i in range(len(texts))
+        ]

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,7 +166,7 @@ def test_packed_pieces_give_back_every_document(spark, odd_docs, no_docs):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = token_counts.load_tokenizer(path)
     blanks = ["a  b\n c \n\n d   ", "x\n ", "<|endoftext|> y\n <|endoftext|>", "  lead", "q  w", "it's  ok 's"]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(path).encode(blanks)] == [
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(path).encode(pa.array(blanks))] == [
         tokenizer.encode(text, add_special_tokens=False).ids for text in blanks]
     texts = {r["doc_id"]: r["text"] or "" for r in odd_docs.dropDuplicates(["doc_id"]).collect()}
     docs = odd_docs.dropDuplicates(["doc_id"]).coalesce(1)
