@@ -175,6 +175,33 @@ def double_counted(valid: DataFrame, fraud: DataFrame) -> DataFrame:
     )
 
 
+def spend_after_alert(valid: DataFrame, fraud: DataFrame) -> DataFrame:
+    """Per cardholder with stored fraud: what was blocked, and what the card still spent after its first alert.
+
+    Later spending is every valid row whose event time lies after the
+    cardholder's first alert and whose transaction is not in the fraud ledger
+    too; reversals count with their sign. The valid rows meet one summary row
+    per cardholder, so a busy card's rows are never gathered in one group.
+    """
+    blocked = fraud.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("blocked_count"),
+        F.coalesce(F.sum("amount"), _zero()).cast("decimal(22,2)").alias("blocked_amount"),
+        F.min("created_at").alias("first_alert"),
+    )
+    later = (
+        valid.join(blocked.select("user_id", "first_alert"), "user_id")
+        .filter(F.col("event_time") > F.col("first_alert"))
+        .join(fraud.select("transaction_id"), "transaction_id", "left_anti")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("later_count"), F.sum("amount").alias("later_amount"))
+    )
+    return blocked.join(later, "user_id", "left").select(
+        *blocked.columns,
+        F.coalesce("later_count", F.lit(0)).cast("bigint").alias("later_count"),
+        F.coalesce("later_amount", _zero()).cast("decimal(22,2)").alias("later_amount"),
+    )
+
+
 def audit_trail_check(ledger: DataFrame, kind: str) -> DataFrame:
     """Ledger rows whose columns disagree with their stored ``raw_json`` copy.
 

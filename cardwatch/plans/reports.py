@@ -127,6 +127,10 @@ def double_counted_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.double_counted(ledger(spark, folder, "valid"), ledger(spark, folder, "fraud"))
 
 
+def spend_after_alert(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.spend_after_alert(ledger(spark, folder, "valid"), ledger(spark, folder, "fraud"))
+
+
 def ledger_audit_trail_check(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.audit_trail_check(ledger(spark, folder, "valid"), "valid").unionByName(
         reconcile.audit_trail_check(ledger(spark, folder, "fraud"), "fraud")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import decode, encode, rules
+from cardwatch.operators import backtest, decode, encode, rules
 from cardwatch.plans.common import ALERT_OUT, DEDUP_OUT, TX_OUT, topic, tx
 from cardwatch.session import work_dir
 
@@ -137,3 +137,8 @@ def rescreen_history_run(spark: SparkSession, folder: str, root: str) -> DataFra
 
 def rescreen_history(spark: SparkSession, folder: str) -> DataFrame:
     return rescreen_history_run(spark, folder, work_dir(spark, "rescreen_history"))
+
+
+def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the rules would have flagged at other thresholds and travel windows."""
+    return backtest.rule_backtest(tx(spark, folder))
