@@ -1,7 +1,8 @@
 """Licence recognition: known sentences become identifiers, and identifier sequences match licence rules.
 
-A text is cut into sentences, each normalised to lower-case letters and digits.
-Sentences that a licence notice is made of are mapped to their identifiers; a
+A text is read as its words of lower-case letters and digits, so that line breaks,
+comment signs and punctuation within a notice do not matter. Sentences that a
+licence notice is made of are mapped to their identifiers wherever they stand; a
 licence is found where the identifiers of its rule stand in the text in the
 rule's order, other text in between allowed. Built-in column functions only, and
 no shuffle: each text is handled where it is read.
@@ -14,12 +15,22 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of common licence notices, by identifier.
+_GPL = "GNU General Public License"
+_GPL_FREE = f"free software: you can redistribute it and/or modify it under the terms of the {_GPL} as published by the" \
+    " Free Software Foundation"
+
+# Sentences of common licence notices, or the part of them that names no project or holder, by identifier.
 SENTENCES = {
     "apache-2.0-notice": "Licensed under the Apache License, Version 2.0",
+    "apache-2.0-under": "under the Apache License, Version 2.0",
+    "apache-2.0-short": "under the Apache License 2.0",
+    "apache-2.0-name": "under the Apache 2.0 License",
     "apache-2.0-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-2.0-title": "Apache License Version 2.0, January 2004",
     "mit-notice": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
+    "mit-under": "under the MIT License",
+    "mit-terms": "under the terms of the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
     " associated documentation files (the \"Software\"), to deal in the Software without restriction, including"
     " without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"
@@ -34,43 +45,43 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of"
     " conditions and the following disclaimer in the documentation and/or other materials provided with the"
     " distribution",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to"
-    " endorse or promote products derived from this software without specific prior written permission",
-    "gpl-3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-    " General Public License as published by the Free Software Foundation, either version 3 of the License, or (at"
-    " your option) any later version",
-    "mpl-2.0-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "bsd-endorse": "used to endorse or promote products derived from this software without specific prior written"
+    " permission",
+    "gpl-3-notice": f"licensed under the {_GPL}, version 3",
+    "gpl-3-free": f"{_GPL_FREE}, version 3",
+    "gpl-later": f"licensed under the {_GPL}, version 3 or later",
+    "gpl-any-later": f"licensed under the {_GPL}, version 3 or any later version",
+    "gpl-option-later": f"licensed under the {_GPL}, version 3 or (at your option) any later version",
+    "gpl-free-later": f"{_GPL_FREE}, version 3 or later",
+    "gpl-free-option-later": f"{_GPL_FREE}, version 3 of the License, or (at your option) any later version",
+    "gpl-free-any-later": f"{_GPL_FREE}, version 3 or any later version",
+    "gpl-free": f"{_GPL_FREE}, either version 3 of the License, or (at your option) any later version",
+    "mpl-2.0-notice": "subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-4.0-notice": "Licensed under CC BY 4.0",
+    "cc-by-4.0-name": "Creative Commons Attribution 4.0 International",
     "cc-by-sa-4.0-notice": "Licensed under CC BY-SA 4.0",
+    "cc-by-sa-4.0-name": "Creative Commons Attribution-ShareAlike 4.0 International",
     "cc-by-nc-4.0-notice": "Licensed under CC BY-NC 4.0",
-    "cc0-notice": "To the extent possible under law, the author has waived all copyright and related or neighboring"
-    " rights to this work",
-}
+    "cc-by-nc-4.0-name": "Creative Commons Attribution-NonCommercial 4.0 International",
+    "cc0-notice": "has waived all copyright and related or neighboring rights to",
+}
 
 # A licence is found where its sentences stand in this order. The longest rule of a licence comes first.
 RULES = [
     ("Apache-2.0", ["apache-2.0-notice", "apache-2.0-copy"]),
-    ("Apache-2.0", ["apache-2.0-notice"]),
+    *[("Apache-2.0", [f"apache-2.0-{part}"]) for part in ("notice", "under", "short", "name", "title")],
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-licensed"]),
+    *[("MIT", [f"mit-{part}"]) for part in ("notice", "licensed", "under", "terms")],
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("GPL-3.0-only", ["gpl-3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
+    *[("GPL-3.0-only", [f"gpl-3-{part}"]) for part in ("notice", "free")],
+    *[("GPL-3.0-or-later", [f"gpl-{part}"])
+      for part in ("free", "later", "any-later", "option-later", "free-later", "free-any-later", "free-option-later")],
     ("MPL-2.0", ["mpl-2.0-notice"]),
-    ("CC-BY-4.0", ["cc-by-4.0-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4.0-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4.0-notice"]),
+    *[(f"CC-{kind}-4.0", [f"cc-{kind.lower()}-4.0-{part}"]) for kind in ("BY", "BY-SA", "BY-NC") for part in ("notice", "name")],
     ("CC0-1.0", ["cc0-notice"]),
 ]
 
-# A sentence ends at a mark that white space follows, with any closing signs in between. Two line
-# breaks end a paragraph; a single one may only wrap a sentence, so both readings are looked up.
-_END = r"[.!?:;][^\\p{L}\\p{N}\\s]*\\s+|\\n"
-_WRAPPED_END = r"[.!?:;][^\\p{L}\\p{N}\\s]*\\s+|\\n\\s*\\n"
-
 
 def normalised(sentence: str) -> str:
     """Lower-case words of letters and digits, one space apart, as the SQL below makes them."""
@@ -86,11 +97,11 @@ def find_licenses(
 ) -> DataFrame:
     """The columns ``keep`` with ``sentence_ids`` and ``licenses`` of each whole text.
 
-    ``sentence_ids`` lists the known sentences in text order; ``licenses`` holds
-    each licence once, in the rules' order, and is empty where none is found (as
-    for a null text). Where a rule holds all sentences of another rule and more,
-    only the fuller one counts. ``sentences`` and ``rules`` are short lists that
-    travel with the plan.
+    ``sentence_ids`` lists the known sentences in text order, of overlapping ones
+    the first and longest. ``licenses`` holds each licence once, in the rules'
+    order, and is empty where none is found (as for a null text). Where a rule
+    holds all sentences of another rule and more, only the fuller one counts.
+    ``sentences`` and ``rules`` are short lists that travel with the plan.
     """
     known = F.create_map(*[F.lit(x) for key, s in sentences.items() for x in (normalised(s), key)])
     chosen = docs.select(*keep, F.col(text).alias("__text"))
@@ -98,17 +109,12 @@ def find_licenses(
     # Cheap test first: a text without any known sentence's longest word holds none of them.
     hints = sorted({max(normalised(s).split(), key=len) for s in sentences.values()})
     hint = F.col("__text").rlike("(?i)" + "|".join(hints))
-    clean = lambda end: (
-        f"transform(split(__text, '{end}'), s -> trim(regexp_replace(lower(s), '[^a-z0-9]+', ' ')))"
-    )
-    pieces = chosen.select(*names, F.when(hint, F.expr(clean(_END))).alias("by_line"),
-                           F.when(hint, F.expr(clean(_WRAPPED_END))).alias("wrapped"))
-    identify = lambda pieces: F.filter(
-        F.transform(pieces, lambda s: F.try_element_at(known, s)), lambda key: key.isNotNull()
-    )
-    found = pieces.select(*names, identify("by_line").alias("by_line"), identify("wrapped").alias("wrapped"))
-    ids = F.when(F.size("wrapped") > F.size("by_line"), F.col("wrapped")).otherwise(F.col("by_line"))
-    listed = found.select(*names, F.coalesce(ids, F.array().cast("array<string>")).alias("sentence_ids"))
+    words = F.when(hint, F.regexp_replace(F.lower("__text"), "[^a-z0-9]+", " "))
+    # The longest sentence first: one may begin another.
+    wanted = "|".join(sorted({normalised(s) for s in sentences.values()}, key=len, reverse=True))
+    pieces = chosen.select(*names, F.regexp_extract_all(words, F.lit(rf"\b(?:{wanted})\b"), F.lit(0)).alias("pieces"))
+    ids = F.transform("pieces", lambda s: F.try_element_at(known, s))
+    listed = pieces.select(*names, F.coalesce(ids, F.array().cast("array<string>")).alias("sentence_ids"))
     text_ids = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     matches = []
     for name, rule in rules:

@@ -208,3 +208,76 @@ def test_least_squares_uses_up_a_solvable_histogram():
 def test_licenses_follow_sentence_order(spark, text, expected):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert licenses.find_licenses(docs, "text", ID).first()["licenses"] == expected
+
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+GPL = """    Foo is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, """
+# The notices that the licences' publishers ask for, and everyday short forms.
+NOTICES = [
+    ("Apache-2.0", """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software"""),
+    ("Apache-2.0", "The ASF licenses this file to You under the Apache License, Version 2.0\n(the \"License\"); you may not"),
+    ("Apache-2.0", "Distributed under the Apache-2.0 license."),
+    ("Apache-2.0", "Available under the Apache License 2.0, see LICENSE"),
+    ("Apache-2.0", "  Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/"),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("MIT", "This project is licensed under the MIT License - see LICENSE.md"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Distributed under the MIT license"),
+    ("MIT", "You may use it under the terms of the MIT license"),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """3. Neither the name of Foo Inc. nor the names of its contributors may be used to
+   endorse or promote products derived from this software without specific
+   prior written permission."""),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-only", GPL + "version 3."),
+    ("GPL-3.0-or-later", GPL + "either version 3 of the License, or\n    (at your option) any later version."),
+    ("GPL-3.0-or-later", GPL + "version 3 of the License, or\n    (at your option) any later version."),
+    ("GPL-3.0-or-later", GPL + "version 3 or later."),
+    ("GPL-3.0-or-later", GPL + "version 3 or any later version."),
+    ("GPL-3.0-or-later", "Licensed under the GNU General Public License, version 3 or later"),
+    ("GPL-3.0-or-later", "Licensed under the GNU General Public License, version 3 or any later version"),
+    ("GPL-3.0-or-later", "Licensed under the GNU General Public License, version 3 or (at your option) any later version"),
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "This work is licensed under CC BY 4.0. To view a copy of this license, visit"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0"),
+    ("CC0-1.0", """To the extent possible under law, the person who associated CC0 with
+this work has waived all copyright and related or neighboring rights to this work."""),
+]
+
+
+def test_every_rule_finds_its_notice(spark):
+    docs = spark.createDataFrame([(i, f"Intro\n\n{text}\nMore text") for i, (_, text) in enumerate(NOTICES)], "doc_id long, text string")
+    found = by_id(licenses.find_licenses(docs, "text", ID))
+    assert [found[i]["licenses"] for i in range(len(NOTICES))] == [[name] for name, _ in NOTICES]
+    seen = [" ".join(row["sentence_ids"]) for row in found.values()]
+    assert [rule for _, rule in licenses.RULES if not any(" ".join(rule) in ids for ids in seen)] == []
