@@ -200,6 +200,7 @@ def test_least_squares_uses_up_a_solvable_histogram():
         ("Released under the MIT License. Licensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"]),
         ("\n".join(s + "." for k, s in licenses.SENTENCES.items() if k.startswith("bsd-")), ["BSD-3-Clause"]),
         ("\n".join(licenses.SENTENCES[k] + "." for k in ("mit-condition", "mit-grant")), []),
+        ("Released under the MIT License\nMore text\n\nLicensed under the Apache License,\nVersion 2.0.", ["Apache-2.0", "MIT"]),
         ("The license is lost.", []),
         (None, []),
         ("", []),
