@@ -148,7 +148,10 @@ def _block_links(classes: DataFrame, cosine: float) -> DataFrame:
     right = blocks.toDF("cell_b", "number_b", "b")
     near_cells = F.broadcast(spark.createDataFrame(near, "cell_a long, cell_b long"))
     pairs = left.join(near_cells, "cell_a").join(right, "cell_b")
-    pairs = pairs.where("cell_a < cell_b or number_a <= number_b").select(
+    # Dealt by what names a pair, so that a task that runs again gets the same pairs in any row order.
+    pairs = pairs.where("cell_a < cell_b or number_a <= number_b").repartition(
+        max(1, len(near)), "cell_a", "number_a", "cell_b", "number_b")
+    pairs = pairs.select(
         ((F.col("cell_a") == F.col("cell_b")) & (F.col("number_a") == F.col("number_b"))).alias("same"), "a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +171,7 @@ def _block_links(classes: DataFrame, cosine: float) -> DataFrame:
                 yield pa.record_batch(columns, ["id", "linked", "root"])
 
     id_type = pa.from_numpy_dtype(np.int64) if kind == "bigint" else None
-    return pairs.repartition(max(1, len(near)), F.rand(7)).mapInArrow(compare, f"id {kind}, linked long, root {kind}")
+    return pairs.mapInArrow(compare, f"id {kind}, linked long, root {kind}")
 
 
 def _unpack(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

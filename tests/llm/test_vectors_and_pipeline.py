@@ -31,6 +31,15 @@ def test_vector_groups_equal_full_comparison(spark, monkeypatch):
     assert near_vectors.group_near_vectors(frame.limit(0), "vec_id", "embedding").count() == 0
 
 
+def test_block_pairs_are_dealt_by_their_names(spark):
+    # A random deal differs when a task runs again on rows in another order.
+    rows = [(i, 1, [float(i), 1.0]) for i in range(10)]
+    classes = spark.createDataFrame(rows, "id long, copies long, vector array<double>")
+    plan = near_vectors._block_links(classes, 0.95)._jdf.queryExecution().optimizedPlan().toString()
+    deal = next(line for line in plan.splitlines() if "RepartitionByExpression" in line)
+    assert "rand(" not in plan and all(name in deal for name in ("cell_a", "number_a", "cell_b", "number_b"))
+
+
 def test_pipeline_keeps_columns_and_handles_odd_rows(spark, odd_docs, no_docs, tmp_path):
     labels = spark.createDataFrame([(5, 0), (8, 1), (None, None)], "doc_id long, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
