@@ -1,7 +1,7 @@
 """Secret scanning: candidate strings judged by a random forest trained on labelled findings.
 
-A pattern proposes long runs of credential characters. A random forest then
-removes false positives, looking at a candidate's length, its changes between
+A pattern proposes long runs of credential characters, values assigned to words
+like "password", and passwords in addresses. A random forest then removes false positives, looking at a candidate's length, its changes between
 letters, digits and signs, how much of it dictionary words cover, whether it
 stands in a path or address, and the words beside it. The trained forest becomes
 a column expression, so texts are scanned where they are read: no shuffle, no
@@ -17,8 +17,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A candidate: a whole run of 16 or more credential characters with a digit among the first 65.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]{0,64}[0-9])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}"
 # Characters of the text before and behind a candidate that the forest looks at.
 CONTEXT = 40
 MASK = "[SECRET]"
@@ -26,11 +24,23 @@ MASK = "[SECRET]"
 # Words that often stand beside credentials, and beside harmless identifiers.
 SECRET_WORDS = "api[_ -]?key|token|secret|passw(or)?d|pwd|credential|authorization|bearer|private[_ -]?key"
 HARMLESS_WORDS = "commit|sha-?[0-9]*|checksum|digest|hash|version|uuid|guid|etag|revision|example|sample|phone|card"
+# A candidate is the password of an address, ...
+_ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]{6,}(?=@)"
+# ... a value of 6 or more characters assigned to a secret word (the first two tests only save time), ...
+_ASSIGNED = (
+    r"(?<=[=:>\s\"'])(?<=[=:>]\s{0,3}[\"']?)"
+    rf"(?<=(?i:{SECRET_WORDS})s?[_0-9]{{0,3}}[\"'\]\\]{{0,3}}\s{{0,3}}(?:=>|:=|[=:])\s{{0,3}}[\"']?)"
+    r"(?:(?<=\")[^\s\"]{6,}|(?<=')[^\s']{6,}|(?<![\"'])(?![\"']|(?i:bearer|basic)\s)\S{5,}[^\s\"'`,;.)\]}>])"
+)
+# ... or a whole run of 16 or more credential characters with a digit among the first 65.
+_RUN = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]{0,64}[0-9])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}"
+CANDIDATE = f"{_ADDRESS}|{_ASSIGNED}|{_RUN}"
 # Words that people write inside identifiers, file names and placeholders.
 DICTIONARY = (
     "example|sample|test|your|here|name|file|path|user|data|index|image|page|version|release|config|default|value|"
     "change|insert|placeholder|dummy|local|host|server|client|static|public|main|type|form|list|item|order|report|"
-    "http|https|www|com|org|html|mail|the|and|for|key|token|secret|password"
+    "http|https|www|com|org|html|mail|the|and|for|key|token|secret|password|"
+    "none|null|true|false|string|required|optional|undefined|environ|getpass|request|self"
 )
 
 # Feature name: SQL over a candidate ``c`` with its ``value`` and the text ``before`` and ``behind`` it.
@@ -44,6 +54,10 @@ FEATURES = {
     "path": "cast(c.before rlike '[/\\\\\\\\@]$|://[^ ]*$' or c.value rlike '^/|/.*/|[.](com|org|html?|png|jpg|txt)' as int)",
     "assigned": "cast(c.before rlike '[=:] *[\"\\']?$' as int)",
     "quoted": "cast(c.before rlike '[\"\\']$' and c.behind rlike '^[\"\\']' as int)",
+    "address": "cast(c.before rlike '://[^ /]*:$' and c.behind like '@%' as int)",
+    "tight": "cast(c.before rlike '=[\"\\']?$|[\"\\']$' as int)",
+    "word": "cast(c.value rlike '^[A-Za-z]?[a-z]+$' as int)",
+    "code": "cast(c.value rlike '^[$%][{(A-Z]|^<|[(\\\\[]|^[*.x#-]+$|^[A-Za-z_]+([.][A-Za-z_]+)+$' as int)",
     "secret_word": f"cast(lower(c.before) rlike '({SECRET_WORDS})[^a-z]*$' as int)",
     "harmless_word": f"cast(lower(c.before) rlike '({HARMLESS_WORDS})[^a-z]*$' as int)",
 }
@@ -57,6 +71,19 @@ def starter_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
     """
     hex40, hex64 = "sha1(string(id))", "sha2(string(id), 256)"
     base64 = "translate(base64(unhex(sha2(string(id), 256))), '+/=', 'xYz')"
+    pick = lambda turn, options: (
+        f"element_at(split('{options}', ' '), int(1 + pmod(xxhash64(id, {turn}), {len(options.split())})))")
+    nouns = "horse river dragon correct battery staple summer monkey purple winter silver falcon tiger orange pass"
+    first, second, third = (pick(turn, nouns) for turn in range(3))
+    sign, number = pick(3, "! # $ % & * + ? @ ^ _ -"), "string(pmod(xxhash64(id, 4), 990) + 10)"
+    mixed = f"concat(initcap({first}), {number}, {sign}, {second})"
+    swapped = f"translate(concat(initcap({first}), {sign}, {second}), 'eoi', '301')"
+    joined = f"concat(initcap({first}), initcap({second}), initcap({third}))"
+    prose = pick(5, "required string always forgotten optional should expired incorrect invalid undefined returns between"
+                    " please choose another everything number because cannot missing nothing enter")
+    code = pick(6, "getpass.getpass() os.environ[ config.password self.secret ${DB_PASSWORD} <password> ******** request.token"
+                   " settings.SECRET_KEY get_token() process.env.TOKEN <your-token> %(password)s xxxxxxxx $DB_PASSWORD input( args.password")
+    blank = pick(7, "password your_password yourpassword your-secret string example undefined secret your_token")
     # (value, text before, text behind, is it a secret)
     forms = [
         (hex40, 'token = "', '" then', 1),
@@ -69,6 +96,21 @@ def starter_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
         (f"concat('sk-', substr({base64}, 1, 40))", 'key = "', '"', 1),
         (f"concat('AKIA', upper(substr({hex40}, 1, 16)))", "id ", " in", 1),
         (f"concat(substr({base64}, 1, 20), '.', substr({base64}, 5, 30))", "Authorization: Bearer ", "", 1),
+        *[(value, before, behind, 1) for value in (mixed, swapped, joined, f"substr({base64}, 1, 10)") for before, behind in (
+            ("password: '", "'"), ("PASSWORD=", ""), ("the password: ", " and"), ("postgres://app:", "@db"))],
+        (f"concat({first}, {second})", 'password = "', '"', 1),
+        (f"concat({first}, {second})", "DB_PASSWORD=", "", 1),
+        (f"concat({first}, {number})", "pwd=", " ", 1),
+        (f"concat({first}, {second})", "mysql://root:", "@localhost", 1),
+        (prose, "the password: ", " to", 0),
+        (prose, "token: ", ",", 0),
+        (f"initcap({prose})", "Secret: ", " a", 0),
+        (code, "password = ", "", 0),
+        (code, "token=", ",", 0),
+        (code, 'secret: "', '"', 0),
+        (blank, 'password: "', '"', 0),
+        (blank, "password=", " ", 0),
+        (blank, "https://user:", "@example.com", 0),
         (hex40, "commit ", " fixed", 0),
         (hex64, "sha256: ", "", 0),
         (f"concat(substr({hex40}, 1, 8), '-', substr({hex40}, 9, 4), '-4', substr({hex40}, 14, 3), '-a', substr({hex40}, 18, 3), '-', substr({hex40}, 21, 12))", "uuid ", " was", 0),
@@ -132,7 +174,7 @@ def scan(docs: DataFrame, text: str, model: RandomForestClassificationModel, *ke
     """
     chosen = docs.select(*keep, F.col(text).alias("__text"))
     names = chosen.columns[:-1]
-    pattern = CANDIDATE.replace("\\", "\\\\")
+    pattern = CANDIDATE.replace("\\", "\\\\").replace("'", "\\'")
     found = chosen.withColumn("__values", F.expr(f"regexp_extract_all(__text, '{pattern}', 0)"))
     # The text between candidates; null where there is no candidate, which skips all that follows.
     found = found.withColumn("__rest", F.expr(f"if(size(__values) > 0, split(__text, '{pattern}', -1), null)"))
@@ -141,7 +183,7 @@ def scan(docs: DataFrame, text: str, model: RandomForestClassificationModel, *ke
                   array(0), (ends, n) -> concat(ends, array(element_at(ends, -1) + n)))"""))
     seen = placed.withColumn("__seen", F.expr(f"""
         transform(__values, (v, i) -> struct(v as value, get(__placed, i) + length(get(__rest, i)) as start,
-            right(get(__rest, i), {CONTEXT}) as before, left(get(__rest, i + 1), {CONTEXT}) as behind))"""))
+            right(concat(coalesce(get(__values, i - 1), ''), get(__rest, i)), {CONTEXT}) as before, left(get(__rest, i + 1), {CONTEXT}) as behind))"""))
     measures = ", ".join(f"double({sql}) as {name}" for name, sql in FEATURES.items())
     votes = " + ".join(_expression(tree.toDebugString) for tree in model.trees)
     judged = seen.withColumn("__features", F.expr(f"transform(__seen, c -> struct({measures}))"))

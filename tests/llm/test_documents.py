@@ -143,6 +143,25 @@ def test_secrets_are_told_from_identifiers(spark, odd_docs, no_docs):
     assert secret_scan.scan(no_docs, "text", model, ID).count() == 0
 
 
+def test_short_passwords_are_masked(spark):
+    model = secret_scan.train(secret_scan.starter_findings(spark))
+    # Made-up passwords, none of them in use anywhere.
+    secrets = [
+        ("password: '{}'", "S3cr3t!pass"),
+        ("export PASSWORD={}\n", "CorrectHorseBatteryStaple"),
+        ("see postgres://app:{}@db/main", "S3cretPass"),
+        ('{{"user": "bob", "password": "{}"}}', "Blue7$kettle"),
+        ("MY_LONG_DATABASE_PASSWORD_2={}", "garden88!Lamp"),
+    ]
+    harmless = ["password: required", "The token: always keep it", "password = getpass.getpass()", "PASSWORD=${DB_PASSWORD}",
+                "http://localhost:8080/a@b", 'type="password" name="login"', "Authorization: Bearer and more"]
+    texts = [form.format(value) for form, value in secrets] + harmless
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(secret_scan.scan(docs, "text", model, ID))
+    clean = [form.format(secret_scan.MASK) for form, _ in secrets] + harmless
+    assert [found[i]["clean_text"] for i in range(len(texts))] == clean
+
+
 def test_mixture_meets_targets(spark, odd_docs, no_docs):
     rows = [(i, "word " * (i % 17 + 1), source) for i, source in enumerate(["a"] * 900 + ["b"] * 60 + ["c"] * 40 + [None] * 50)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
