@@ -19,7 +19,7 @@ from cardwatch.llm import (
     token_counts,
     toxicity,
 )
-from cardwatch.llm.tables import stored
+from cardwatch.llm.tables import numbered, stored
 
 # Documents over this many tokens do not fit a training window.
 TOKEN_LIMIT = 2048
@@ -112,10 +112,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = near_text.group_near_duplicates(docs, "doc_id", "text")
-    others = groups.where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, rows without an id last.
+
+    Rows are told apart by their place, so ids may repeat or be missing. A text
+    without words is in no group.
+    """
+    rows = numbered(docs, "__row")
+    groups = stored(near_text.group_near_duplicates(rows, "__row", "text").withColumnRenamed("id", "__row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")).alias("first")
+    chosen = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component").agg(first).select("first.__row")
+    others = stored(groups.select("__row").join(chosen, "__row", "left_anti"), "others")
+    return rows.join(others, "__row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

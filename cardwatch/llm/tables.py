@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwatch.session import work_dir
 
@@ -21,6 +22,21 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def numbered(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` with a number of its own for each row in the column ``name``.
+
+    The number tells the row's file and its place there, so it is the same each
+    time the rows are read. A frame that is not a plain read of files is stored first.
+    """
+    plain = frame._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    frame = frame if plain and frame.inputFiles() else stored(frame, "rows")
+    paths = sorted(row[0] for row in frame.select("_metadata.file_path").distinct().collect())
+    files = frame.sparkSession.createDataFrame(list(enumerate(paths)), "__number long, __path string")
+    placed = frame.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__index"))
+    number = F.shiftleft("__number", 36) + F.col("__index")
+    return placed.join(F.broadcast(files), "__path").select(*frame.columns, number.alias(name))
+
+
 def slices(texts: list[str], most_chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges [start, end) of ``texts`` with at most ``most_chars`` characters, or one text each."""
     start = chars = 0

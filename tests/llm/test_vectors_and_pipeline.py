@@ -50,3 +50,16 @@ def test_pipeline_keeps_columns_and_handles_odd_rows(spark, odd_docs, no_docs, t
         assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).columns[0] == "doc_id"
     kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, odd_docs, str(tmp_path))
     assert {r["doc_id"] for r in kept.collect()} == {None, 0, 1, 2, 3, 4, 5, 8, 9, 10}
+    assert kept.count() == 10
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark, tmp_path):
+    # Made-up texts: a repeated row, a copy without an id, and another text that shares the id of a copy.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartition(3).write.parquet(f"{tmp_path}/docs")
+    stage = dict(corpus_pipeline.STAGES)["near_duplicates"]
+    for source in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        kept = [tuple(row) for row in stage(spark, source, str(tmp_path)).collect()]
+        assert sorted(kept, key=str) == sorted([(1, one), (2, two), (None, three), (3, None), (4, "")], key=str)
