@@ -41,7 +41,9 @@ def decode_json_object(payload: Column, fields) -> Column:
     schema = struct_of(fields).add(_CORRUPT, "string")
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT, **_STRICT})
     ends = F.instr(text, "}") == F.length(text)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # A text that itself closes the array put around it hides what is added behind it.
+    listed = lambda more: F.json_array_length(F.concat(F.lit("["), text, F.lit(f"{more}]")))
+    alone = (listed("") == 1) & (listed(",0") == 2)
     is_object = (
         payload.isNotNull()
         & parsed.isNotNull()

@@ -11,6 +11,7 @@ from cardwatch.sources.tables import read_ledger, read_topic, table_path
 TX_TOPIC = "tx_messages"
 ALERT_TOPIC = "alert_messages"
 VALID_TOPIC = "valid_messages"
+BURST_TOPIC = "burst_messages"
 FRAUD_LEDGER = "fraud_transactions"
 VALID_LEDGER = "valid_transactions"
 

@@ -27,6 +27,9 @@ def test_only_one_whole_json_object_is_decoded(spark):
         ("{'amount': 1}", False, None),
         ('{"amount": 1} junk', False, None),
         ('{"amount": 1}{"amount": 2}', False, None),
+        ('{"amount": 1}] junk', False, None),
+        ('{"amount": 1}],[{"b": 1}', False, None),
+        ('{"amount": 1}, 2] junk', False, None),
         ('{"amount": 1', False, None),
         ("null", False, None),
         ("[1]", False, None),
