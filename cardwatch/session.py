@@ -40,6 +40,20 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streaming queries started from now on in RocksDB, not on the heap.
+
+    Rows that wait for their window's verdict then need disk, not executor
+    memory, and a stream-stream join keeps one store per partition instead of
+    four. A query that restarts from a checkpoint keeps the store it began with.
+    """
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
