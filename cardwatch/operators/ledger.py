@@ -191,24 +191,30 @@ def insert_if_absent(
     raw: DataFrame,
     kind: str,
     loaded_at: dt.datetime | None = None,
+    last: int | None = None,
 ) -> DataFrame:
     """New ledger rows for topic messages whose id is not stored yet.
 
     Constraint rejects are skipped (see :func:`ledger_rejects`), the first
     arrival per id wins, and ``created_at`` is the load time.
     """
-    return insert_rows(ledger, accepted_rows(raw, kind), arrival_order(kind), loaded_at)
+    return insert_rows(ledger, accepted_rows(raw, kind), arrival_order(kind), loaded_at, last)
 
 
 def insert_rows(
-    ledger: DataFrame, rows: DataFrame, order: list, loaded_at: dt.datetime | None = None
+    ledger: DataFrame, rows: DataFrame, order: list, loaded_at: dt.datetime | None = None, last: int | None = None
 ) -> DataFrame:
-    """New ledger rows: first of ``rows`` per id under ``order``, ids not in ``ledger``."""
+    """New ledger rows: first of ``rows`` per id under ``order``, ids not in ``ledger``.
+
+    ``last`` is the latest ``created_at`` of the ledger in microseconds; without
+    it the whole ledger is read for it.
+    """
     first = first_per_id(rows, order)
     fresh = new_rows(first, ledger)
     cols = [c for c in ledger.columns if c != "created_at"]
     # A clock that runs behind never dates a row before those already stored.
-    last = ledger.agg(F.unix_micros(F.max("created_at").cast("timestamp"))).first()[0]
+    if last is None:
+        last = ledger.agg(F.unix_micros(F.max("created_at").cast("timestamp"))).first()[0]
     created = load_time(loaded_at)
     if last is not None:
         created = F.greatest(created, F.timestamp_micros(F.lit(last + 1)))

@@ -126,6 +126,17 @@ def period_reconciliation(valid: DataFrame, fraud: DataFrame, hours: int = PERIO
     return with_rates(out)
 
 
+def figures_of(periods: DataFrame, valid: DataFrame, fraud: DataFrame, hours: int = PERIOD_HOURS) -> DataFrame:
+    """The figures of :func:`period_reconciliation` for the periods listed by ``period_start`` only."""
+    start = period_start(F.col("created_at"), hours).alias("period_start")
+    rows = tagged_union(valid, fraud).select("*", start).join(periods, "period_start", "left_semi")
+    found = periods.join(rows.groupBy("period_start").agg(*_side_aggs()), "period_start", "left")
+    sides = [F.coalesce(c, F.lit(0)).cast("bigint" if c.endswith("count") else "decimal(22,2)").alias(c)
+             for c in ("valid_count", "valid_amount", "fraud_count", "fraud_amount")]
+    end = (F.col("period_start") + F.expr(f"INTERVAL {hours} HOURS")).alias("period_end")
+    return with_rates(found.select("period_start", end, *sides))
+
+
 def _merchant_aggs(rows: DataFrame, keys: list) -> DataFrame:
     agg = rows.groupBy(*keys).agg(*_side_aggs())
     share = _rate(F.col("fraud_amount"), F.col("valid_amount") + F.col("fraud_amount"))

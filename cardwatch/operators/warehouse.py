@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from cardwatch.functions.payload import period_start
 from cardwatch.functions.reporting import report_name, report_text
 from cardwatch.operators.reconcile import PERIOD_HOURS, in_period
+from cardwatch.sources.files import put_file
 
 EXPORT_COLUMNS = [
     "transaction_id",
@@ -103,21 +104,9 @@ def export_backfill(
     without ``created_at`` belong to no period and are left out.
     Returns the period ends.
     """
-    spark = valid.sparkSession
     step = F.expr(f"INTERVAL {hours} HOURS")
-    rows = valid.select(*EXPORT_COLUMNS).withColumn(
-        "_end", period_start(F.col("created_at"), hours) + step
-    ).filter(F.col("_end").isNotNull())
-    out = rows.select(*EXPORT_COLUMNS, *partition_values(F.col("_end")))
-    target = f"{root.rstrip('/')}/valid_transactions"
-    (
-        out.repartitionByRange(*PARTITION_COLUMNS, F.asc_nulls_last("event_time"))
-        .sortWithinPartitions(*PARTITION_COLUMNS, F.asc_nulls_last("event_time"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(target)
-    )
+    rows = _with_period_end(valid, hours)
+    write_periods(rows, root)
     reach = rows.select("_end")
     if other is not None:
         reach = reach.union(other.select(period_start(F.col("created_at"), hours) + step))
@@ -126,13 +115,44 @@ def export_backfill(
         .select(F.explode(F.sequence("lo", "hi", step)).alias("end"))
         .join(rows.select(F.col("_end").alias("end")).distinct(), "end", "left_anti")
     )
-    empty = spark.createDataFrame([], EXPORT_SCHEMA).select(*EXPORT_COLUMNS)
+    return write_empty_periods(ends, root)
+
+
+def _with_period_end(valid: DataFrame, hours: int) -> DataFrame:
+    end = period_start(F.col("created_at"), hours) + F.expr(f"INTERVAL {hours} HOURS")
+    return valid.select(*EXPORT_COLUMNS, end.alias("_end")).filter(F.col("_end").isNotNull())
+
+
+def write_periods(rows: DataFrame, root: str) -> None:
+    """Write rows with their period end ``_end`` to that end's folder, replacing the folders that get rows."""
+    out = rows.select(*EXPORT_COLUMNS, *partition_values(F.col("_end")))
+    (
+        out.repartitionByRange(*PARTITION_COLUMNS, F.asc_nulls_last("event_time"))
+        .sortWithinPartitions(*PARTITION_COLUMNS, F.asc_nulls_last("event_time"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(f"{root.rstrip('/')}/valid_transactions")
+    )
+
+
+def write_empty_periods(ends: DataFrame, root: str) -> list[dt.datetime]:
+    """Put a schema-only file in the folder of each period end in the column ``end``; return the ends."""
+    empty = ends.sparkSession.createDataFrame([], EXPORT_SCHEMA).select(*EXPORT_COLUMNS)
     missing = [r["end"] for r in ends.collect()]
     for end in missing:
         empty.write.mode("overwrite").parquet(partition_path(root, end))
     return missing
 
 
+def rewrite_periods(valid: DataFrame, starts: DataFrame, root: str, hours: int = PERIOD_HOURS) -> None:
+    """Export the periods whose ``period_start`` is in ``starts`` again; all other folders stay as they are."""
+    ends = starts.select((F.col("period_start") + F.expr(f"INTERVAL {hours} HOURS")).alias("_end"))
+    rows = _with_period_end(valid, hours).join(ends, "_end", "left_semi")
+    write_periods(rows, root)
+    write_empty_periods(ends.join(rows, "_end", "left_anti").select(F.col("_end").alias("end")), root)
+
+
 def render_reports(recon: DataFrame, generated_at) -> DataFrame:
     """One report per reconciliation row: ``report_name`` and ``report_text``."""
     gen = F.lit(_as_datetime(generated_at)).cast("timestamp")
@@ -158,19 +178,6 @@ def write_reports(reports: DataFrame, folder: str) -> list[str]:
     spark = reports.sparkSession
     for row in rows:
         target = f"{folder.rstrip('/')}/{row['report_name']}"
-        _write_text_file(spark, target, row["report_text"])
+        put_file(spark, target, row["report_text"])
         written.append(target)
     return written
-
-
-def _write_text_file(spark: SparkSession, target: str, text: str) -> None:
-    """Write through the Hadoop client, which resolves the path as Spark does everywhere else."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(conf)
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

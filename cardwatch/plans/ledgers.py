@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import decode, ledger, rules
+from cardwatch.operators.restatement import restate
 from cardwatch.plans.common import (
     ALERT_TOPIC,
     FRAUD_LEDGER,
@@ -23,6 +25,7 @@ from cardwatch.plans.common import (
     topic,
     tx,
 )
+from cardwatch.plans.common import ledger as stored_ledger
 from cardwatch.plans.screening import deduplicated_alerts
 from cardwatch.session import work_dir
 from cardwatch.sources.ledger_store import LedgerStore
@@ -72,13 +75,12 @@ def load_topic(
     """Load one batch of topic messages into a ledger store; return the new rows.
 
     Rejected messages go to the quarantine folder of this load; the new rows
-    are written as the load's own folder of the store (replaced on retry).
+    are added to the store as one load, which a retry finds stored.
     """
     ledger.ledger_rejects(raw, kind).write.mode("overwrite").parquet(
         f"{quarantine_path.rstrip('/')}/load_id={load_id}"
     )
-    existing = store.read(exclude_load=load_id)
-    fresh = ledger.insert_if_absent(existing, raw, kind, loaded_at)
+    fresh = ledger.insert_if_absent(store.read(), raw, kind, loaded_at, store.last_created())
     store.write_load(fresh, load_id)
     return store.read_load(load_id)
 
@@ -151,15 +153,15 @@ def screen_and_store_run(
         F.col("raw_json"),
     ]
     fraud_ok = fraud_rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    fraud_new = ledger.insert_rows(fraud_store.read(exclude_load=load_id), fraud_ok, hv_first, loaded_at)
+    fraud_new = ledger.insert_rows(fraud_store.read(), fraud_ok, hv_first, loaded_at, fraud_store.last_created())
 
     valid_ok = valid_rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     if strict:
         alert_ids = alerts.select("transaction_id")
-        stored_fraud = fraud_store.read(exclude_load=load_id).select("transaction_id")
+        stored_fraud = fraud_store.read().select("transaction_id")
         valid_ok = valid_ok.join(alert_ids.unionByName(stored_fraud), "transaction_id", "left_anti")
     order = [F.col("broker_time"), F.col("msg_partition"), F.col("msg_offset")]
-    valid_new = ledger.insert_rows(valid_store.read(exclude_load=load_id), valid_ok, order, loaded_at)
+    valid_new = ledger.insert_rows(valid_store.read(), valid_ok, order, loaded_at, valid_store.last_created())
 
     fraud_store.write_load(fraud_new.select(*FRAUD_LEDGER_COLUMNS), load_id)
     valid_store.write_load(valid_new.select(*VALID_LEDGER_COLUMNS), load_id)
@@ -178,3 +180,25 @@ def screen_and_store_strict(spark: SparkSession, folder: str) -> DataFrame:
     """End to end (strict): no transaction reaches both ledgers."""
     return screen_and_store_run(spark, folder, work_dir(spark, "screen_and_store_strict"), strict=True)
 
+
+
+def ledger_restatement(spark: SparkSession, folder: str, generated_at: dt.datetime | None = None) -> DataFrame:
+    """The six-hour periods restated after blocked transactions left the valid ledger.
+
+    The given ledger table is copied into a ledger store of this run and corrected there.
+    """
+    root = work_dir(spark, "ledger_restatement")
+    valid = LedgerStore(spark, "valid", None, f"{root}/valid_ledger")
+    valid.write_load(stored_ledger(spark, folder, "valid"), "opening")
+    corrections = LedgerStore(spark, "valid", None, f"{root}/corrections")
+    generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
+    return restate(valid, stored_ledger(spark, folder, "fraud"), corrections, root, generated_at)
+
+
+def compact_ledgers(stores: list[LedgerStore]) -> DataFrame:
+    """Lay each ledger out by ingest date; return all rows as stored afterwards, with their ledger and date."""
+    after = []
+    for store in stores:
+        store.compact()
+        after.append(store.read().select(F.lit(store.kind).alias("ledger"), F.to_date("created_at").alias("ingest_date"), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), after)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.operators import quality
-from cardwatch.plans.common import topic
+from cardwatch.operators import latency, profile, quality
+from cardwatch.plans.common import ALERT_TOPIC, topic
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,3 +22,13 @@ def conflicting_resends(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrivals(topic(spark, folder))
+
+
+def message_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field name and value type that the transaction topic's producers send."""
+    return profile.field_profile(topic(spark, folder))
+
+
+def detection_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon after its transaction each alert was published, per six-hour period and fraud type."""
+    return latency.detection_latency(topic(spark, folder, ALERT_TOPIC))

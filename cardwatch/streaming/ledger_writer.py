@@ -3,11 +3,11 @@ micro-batch into its ledger.
 
 Each micro-batch is one load of the :class:`LedgerStore` with load id
 ``<query id>-<epoch>``. The query id belongs to the checkpoint, so a writer that
-starts afresh with a new checkpoint adds to the ledger and replaces nothing. A failed batch raises, the query stops, and the restart
-re-runs the same epoch: its load folder is replaced and excluded from the
-"already stored" check, so a retry leaves no partial or doubled rows. Ids
-stored by earlier batches or runs are never written again. Refused messages
-are written to the quarantine table of the same batch.
+starts afresh with a new checkpoint adds to the ledger and replaces nothing. A
+failed batch raises, the query stops, and the restart runs the same epoch again:
+its rows were stored wholly or not at all, and ids that the ledger holds are
+never written again. Refused messages are written to the quarantine table of the
+same batch.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ def upsert_batch(store: LedgerStore, kind: str, quarantine_path: str, checkpoint
             ledger.ledger_rejects(batch, kind).write.mode("overwrite").parquet(
                 f"{quarantine_path.rstrip('/')}/load_id={load_id}"
             )
-            existing = store.read(exclude_load=load_id)
-            fresh = ledger.insert_if_absent(existing, batch, kind, dt.datetime.now(dt.timezone.utc))
+            now = dt.datetime.now(dt.timezone.utc)
+            fresh = ledger.insert_if_absent(store.read(), batch, kind, now, store.last_created())
             store.write_load(fresh, load_id)
         finally:
             batch.unpersist()
