@@ -18,6 +18,7 @@ from cardwatch.llm import (
     secret_scan,
     token_counts,
     toxicity,
+    whitening,
 )
 from cardwatch.llm.tables import numbered, stored
 
@@ -104,6 +105,16 @@ def find_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.find_licenses(_read(spark, folder, "documents"), "text", F.col("doc_id"))
 
 
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding, one row for each."""
+    white = whitening.whiten(_read(spark, folder, "embeddings"), "embedding", "vec_id")
+    each = white.select("*", F.posexplode("whitened").alias("at", "coordinate"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("coordinate").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"), "identity_error",
+    )
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that are more likely toxic than not."""
     model = _toxicity_model(docs, _read(spark, folder, "labels"))
