@@ -53,8 +53,10 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.SeverityModel:
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").alias("severity")), "doc_id")
-    return toxicity.train(labelled, "doc_id")
+    """Fitted on a bounded sample, drawn from the labels alone; the texts are read once and never shuffled."""
+    chosen = toxicity.sampled(labels.select("doc_id", F.col("toxic").alias("severity")), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return toxicity.train(stored(labelled, "labelled"), "doc_id")
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +120,10 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that are more likely toxic than not."""
     model = _toxicity_model(docs, _read(spark, folder, "labels"))
-    scored = toxicity.score(docs, "text", model, F.struct("*").alias("doc"))
-    return scored.where("not is_toxic").select("doc.*")
+    # Names of their own, so that no column of ``docs`` clashes with the scores.
+    plain = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    scored = toxicity.score(plain, f"column_{docs.columns.index('text')}", model, "*")
+    return scored.where("not is_toxic").select(plain.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

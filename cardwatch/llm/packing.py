@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.word_ids import WordIds
+from cardwatch.llm.word_ids import word_ids
 
 WINDOW = 1024
 # Remainders packed together; at most 4 bytes x WINDOW each are held in memory.
@@ -156,7 +156,7 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer_path: str, end_id: int
     end_mark = end_id.to_bytes(_ID_BYTES, "little")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        words = word_ids(tokenizer_path)
         packer = _Packer(window, TaskContext.get().partitionId() << 40)
         key_type = None
 

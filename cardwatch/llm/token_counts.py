@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 # Characters encoded at once, and the first overlap of neighbouring chunks.
 CHUNK = 1 << 15
 OVERLAP = 1 << 9
-# Words remembered by one Python worker before it starts afresh.
-_REMEMBERED = 300_000
+# Bytes of remembered words, about, after which a Python worker starts afresh.
+_REMEMBERED = 1 << 28
+_WORD_BYTES = 150
 
 
 @lru_cache(maxsize=4)
@@ -75,19 +76,26 @@ class WordCounts:
     """Tokens of short texts as the sum over their words, each distinct word encoded once."""
 
     def __init__(self, tokenizer):
-        self.tokenizer, self.known = tokenizer, {"": 0}
+        self.tokenizer, self.known, self.held = tokenizer, {"": 0}, 0
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text. White space is dropped by the tokenizer and always splits."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known = {"": 0}
+        if self.held > _REMEMBERED:
+            self.known, self.held = {"": 0}, 0
         new = list(set().union(*words) - self.known.keys())
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update(zip(new, (len(e.ids) for e in encoded)))
+        self.held += sum(map(len, new)) + _WORD_BYTES * len(new)
         return [sum(map(self.known.__getitem__, of)) for of in words]
 
 
+@lru_cache(maxsize=1)
+def word_counts(path: str) -> WordCounts:
+    """The word memory of a Python worker, which serves one task after another."""
+    return WordCounts(load_tokenizer(path))
+
+
 def count_tokens(docs: DataFrame, text: str, tokenizer_path: str, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` with ``n_bytes`` (UTF-8) and ``n_tokens`` of the whole text.
 
@@ -102,7 +110,7 @@ def count_tokens(docs: DataFrame, text: str, tokenizer_path: str, *keep: Column
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        words = WordCounts(tokenizer)
+        words = word_counts(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)

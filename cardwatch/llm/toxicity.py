@@ -111,6 +111,15 @@ def _fit(x: np.ndarray, grades: np.ndarray, weight: np.ndarray, levels: int) ->
     return point[:size], point[size] + np.concatenate([[0.0], np.cumsum(np.exp(point[size + 1 :]))])
 
 
+def sampled(labels: DataFrame, key: str, most: int = 20_000) -> DataFrame:
+    """About ``most`` of the rows of ``labels`` with a ``severity``, by a hash of ``key``; all of them where there are fewer."""
+    known = labels.where("severity is not null")
+    total = known.count()
+    if total <= most:
+        return known
+    return known.where(F.pmod(F.xxhash64(key), F.lit(1_000_003)) < int(1_000_003 * most / total))
+
+
 def train(labelled: DataFrame, key: str, most_texts: int = 20_000, grades_of_toxic: int = 3) -> SeverityModel:
     """Fit on ``labelled``: ``text`` and an integer ``severity``, 0 for harmless; null labels are left out.
 
@@ -119,10 +128,8 @@ def train(labelled: DataFrame, key: str, most_texts: int = 20_000, grades_of_tox
     graded first: by how many telling words they hold, in ``grades_of_toxic``
     groups of about equal size. Without both kinds nothing is ever toxic.
     """
-    rows = labelled.where("severity is not null").select("text", F.col("severity").cast("int"), F.col(key).alias("key"))
-    total = rows.count()
-    if total > most_texts:
-        rows = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_003)) < int(1_000_003 * most_texts / total))
+    rows = labelled.select("text", F.col("severity").cast("int"), F.col(key).alias("key"))
+    rows = sampled(rows, "key", most_texts)
     words = telling_words(rows)
     if not words:
         return SeverityModel({}, np.array([np.inf]))
@@ -153,17 +160,20 @@ def score(docs: DataFrame, text: str, model: SeverityModel, *keep: Column | str)
 
     One row for each row of ``docs``. A null or empty text holds no telling word
     and is judged by the thresholds alone, as harmless.
+
+    Each text is sent to Python once, also where ``keep`` holds it under its own name, and looked at on its own.
     """
-    chosen = docs.select(*keep, F.col(text).alias("__text"))
-    names = chosen.columns[:-1]
+    kept = docs.select(*keep)
+    chosen = kept if text in kept.columns else docs.select(*keep, F.col(text))
+    names, place = kept.columns, chosen.columns.index(text)
     schema = chosen.select(names).schema.add("p_toxic", "double").add("severity", "double").add("is_toxic", "boolean")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.words.keys()
         for batch in batches:
             evidence = np.zeros(batch.num_rows)
-            for i, text in enumerate(batch.column(len(names)).to_pylist()):
-                found = _WORD.findall(text.lower()) if text else []
+            for i, value in enumerate(batch.column(place)):
+                found = _WORD.findall((value.as_py() or "").lower())
                 evidence[i] = sum(model.words[w] * np.log1p(found.count(w)) for w in sorted(known & set(found)))
             above = model.above(evidence)
             columns = [batch.column(i) for i in range(len(names))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ _SPACE = "Ġ"
 _ID_BYTES = 4
 # Words encoded in one call.
 _WORDS = 1 << 15
+# Bytes of words and their ids after which a Python worker starts afresh.
+_REMEMBERED = 1 << 26
 
 
 class WordIds:
@@ -30,8 +33,23 @@ class WordIds:
         self.tokenizer = load_tokenizer(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
+        self._forget()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith(_SPACE) for i in range(size)])
 
+    def _forget(self) -> None:
+        self.words, self.coded = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _learn(self, words: pa.Array) -> None:
+        """Remember the ids of new words, each with a space before it.
+
+        They are encoded in long lines: the tokens that start with a space tell the words apart.
+        """
+        known = words.to_pylist()
+        lines = (" " + " ".join(known[at : at + _WORDS]) for at in range(0, len(known), _WORDS))
+        ids = np.concatenate([self._ids([line])[0] for line in lines])
+        coded = _binaries(ids, np.append(np.flatnonzero(self.opens[ids]), len(ids)))
+        self.words, self.coded = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.coded, coded])
+
     def _ids(self, parts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in encoded]
@@ -59,15 +77,18 @@ class WordIds:
         distinct = coded.dictionary
         blank = pc.or_(pc.equal(distinct, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(distinct, 0, 1)))
         apart = ~(blank.to_numpy(zero_copy_only=False) | self._has_special(distinct))
-        # Words are encoded in long lines, with any word in place of those that depend on their neighbours: the
-        # tokens that start with a space tell the words apart. A text's first word has no space before it.
-        known = pc.if_else(pa.array(apart), distinct, "x").to_pylist()
-        lines = (" " + " ".join(known[at : at + _WORDS]) for at in range(0, len(known), _WORDS))
-        spaced = np.concatenate([self._ids([line])[0] for line in lines])
+        # Words that depend on their neighbours are looked up as any other word, and their texts encoded with care.
+        distinct = pc.if_else(pa.array(apart), distinct, "x")
+        if self.words.nbytes + self.coded.nbytes > _REMEMBERED:
+            self._forget()
+        new = distinct.filter(pc.invert(pc.is_in(distinct, self.words)))
+        if len(new):
+            self._learn(new.unique())
+        places = pc.index_in(distinct, self.words).to_numpy()
+        # A text's first word has no space before it.
         firsts = self._ids(words.take(pa.array(bounds[:-1])).to_pylist())
-        starts = np.concatenate([np.flatnonzero(self.opens[spaced]), len(spaced) + np.cumsum([0, *map(len, firsts)])])
-        buffers = [None, pa.py_buffer(starts * _ID_BYTES), pa.py_buffer(np.concatenate([spaced, *firsts]))]
-        table = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(distinct) + len(texts), buffers)
+        firsts = _binaries(np.concatenate(firsts), np.cumsum([0, *map(len, firsts)]))
+        table = pa.concat_arrays([self.coded.take(pa.array(places)), firsts])
         codes = coded.indices.to_numpy().copy()
         codes[bounds[:-1]] = len(distinct) + np.arange(len(texts))
         ids = table.take(pa.array(codes))
@@ -79,3 +100,15 @@ class WordIds:
             bytes(data[ends[i] : ends[i + 1]]) if whole[i] else self._careful(texts[i].as_py())
             for i in range(len(texts))
         ]
+
+
+def _binaries(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The ids from each start to the next as one binary value."""
+    buffers = [None, pa.py_buffer(starts.astype(np.int64) * _ID_BYTES), pa.py_buffer(ids)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The word memory of a Python worker, which serves one task after another."""
+    return WordIds(path)
