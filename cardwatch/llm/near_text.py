@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.tables import stored
+from cardwatch.llm.tables import stored, tidy
 
 WORDS = 5
 # At similarity 0.75, 40 bands of 5 coordinates miss a pair with probability 0.00002.
@@ -150,7 +150,7 @@ def profiles(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     chosen = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     schema = chosen.select("id").schema.add("n_shingles", "long").add("set_hash", "binary").add("sketch", "binary")
-    return chosen.mapInArrow(profile, schema)
+    return chosen.mapInArrow(tidy(profile), schema)
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -164,7 +164,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 yield pa.record_batch([ids, pa.ListArray.from_arrays(ends, flat)], ["id", "shingles"])
 
     chosen = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return chosen.mapInArrow(collect, chosen.select("id").schema.add("shingles", ArrayType(LongType())))
+    return chosen.mapInArrow(tidy(collect), chosen.select("id").schema.add("shingles", ArrayType(LongType())))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -242,7 +242,7 @@ def _straggler_pairs(members: DataFrame, sketched: DataFrame, sets: DataFrame, p
             yield pa.record_batch([pa.array(firsts, kind), pa.array(seconds, kind)], ["a", "b"])
 
     kind = members.schema["id"].dataType.simpleString()
-    found = pairs.mapInArrow(compare, f"a {kind}, b {kind}")
+    found = pairs.mapInArrow(tidy(compare), f"a {kind}, b {kind}")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.tables import tidy
 from cardwatch.llm.word_ids import word_ids
 
 WINDOW = 1024
@@ -181,4 +182,4 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer_path: str, end_id: int
             packer.pack(last=True)
             yield taken()
 
-    return chosen.mapInArrow(place, schema)
+    return chosen.mapInArrow(tidy(place), schema)

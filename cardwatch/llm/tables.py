@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +48,16 @@ def slices(texts: list[str], most_chars: int = 1 << 20) -> Iterator[tuple[int, i
         chars += len(text)
     if start < len(texts):
         yield start, len(texts)
+
+
+def tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on Arrow batches, after which its Python worker gives back what it no longer uses.
+
+    Workers stay for later tasks. Without this, an idle one keeps as much memory as its largest task took.
+    """
+
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidied

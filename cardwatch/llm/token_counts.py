@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.tables import tidy
+
 # Characters encoded at once, and the first overlap of neighbouring chunks.
 CHUNK = 1 << 15
 OVERLAP = 1 << 9
@@ -120,4 +122,4 @@ def count_tokens(docs: DataFrame, text: str, tokenizer_path: str, *keep: Column
                 columns = [part.column(i) for i in range(len(names))]
                 yield pa.record_batch([*columns, pa.array(tokens, pa.int64())], [*names, "n_tokens"])
 
-    return chosen.mapInArrow(count, chosen.select(names).schema.add("n_tokens", "long"))
+    return chosen.mapInArrow(tidy(count), chosen.select(names).schema.add("n_tokens", "long"))

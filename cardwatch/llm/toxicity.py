@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.tables import tidy
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -58,7 +60,7 @@ def telling_words(labelled: DataFrame, most: int = 256, least_texts: int = 5, le
     toxic, clean = texts.get(True, 0), texts.get(False, 0)
     if not toxic or not clean:
         return []
-    counted = labelled.select("text", "severity").mapInArrow(count, "word string, toxic long, n long")
+    counted = labelled.select("text", "severity").mapInArrow(tidy(count), "word string, toxic long, n long")
     words = counted.groupBy("word").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("hit"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("miss"),
@@ -140,7 +142,7 @@ def train(labelled: DataFrame, key: str, most_texts: int = 20_000, grades_of_tox
             yield pa.record_batch([pa.array([row.tobytes() for row in found]), batch.column(1)], ["x", "severity"])
 
     # Equal rows - most harmless texts hold none of the words - count once, with their number as weight.
-    table = rows.select("text", "severity").mapInArrow(features, "x binary, severity int")
+    table = rows.select("text", "severity").mapInArrow(tidy(features), "x binary, severity int")
     table = table.groupBy("x", "severity").count().orderBy("x", "severity").toArrow()
     x = np.frombuffer(b"".join(table.column("x").to_pylist()), dtype=np.float32).reshape(-1, len(words)).astype(float)
     grades = table.column("severity").to_numpy().astype(np.int64)
@@ -180,4 +182,4 @@ def score(docs: DataFrame, text: str, model: SeverityModel, *keep: Column | str)
             results = [above[:, 0], above.sum(axis=1), above[:, 0] > 0.5]
             yield pa.record_batch([*columns, *map(pa.array, results)], [*names, "p_toxic", "severity", "is_toxic"])
 
-    return chosen.mapInArrow(judge, schema)
+    return chosen.mapInArrow(tidy(judge), schema)
