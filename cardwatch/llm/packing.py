@@ -31,8 +31,8 @@ BLOCK = 4096
 # Combinations kept for each length, those with the most material first.
 _CHOICES = 4
 _ID_BYTES = 4
-# Text encoded at once, about: the more, the fewer words are encoded again.
-_SLICE_BYTES = 1 << 24
+# Text encoded at once, about.
+_SLICE_BYTES = 1 << 22
 
 
 def combinations(counts: np.ndarray) -> np.ndarray:

@@ -51,13 +51,14 @@ def slices(texts: list[str], most_chars: int = 1 << 20) -> Iterator[tuple[int, i
 
 
 def tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """``work`` on Arrow batches, after which its Python worker gives back what it no longer uses.
+    """``work`` on Arrow batches; behind each result its Python worker gives back the memory it no longer uses.
 
     Workers stay for later tasks. Without this, an idle one keeps as much memory as its largest task took.
     """
 
     def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
-        pa.default_memory_pool().release_unused()
+        for result in work(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
 
     return tidied
