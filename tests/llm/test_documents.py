@@ -60,11 +60,27 @@ def test_text_measures_equal_plain_counts(odd_docs, spark):
 
 def test_votes_weigh_rules_by_accuracy(odd_docs, no_docs):
     # The second rule mostly contradicts the first and third, so it ends up the least trusted.
-    right = quality.estimate_accuracies({(1, 1, 1): 50, (-1, 1, -1): 40, (1, 0, 1): 200, (-1, 0, -1): 60})
+    right = quality.fit({(1, 1, 1): 50, (-1, 1, -1): 40, (1, 0, 1): 200, (-1, 0, -1): 60}).accuracies()
     assert right[1] < min(right[0], right[2])
     judged = by_id(quality.judge(quality.votes(quality.text_measures(odd_docs, "text", ID))))
     assert judged[8]["is_good"] and not judged[9]["is_good"] and judged[0]["p_good"] == 0.5
     assert quality.judge(quality.votes(quality.text_measures(no_docs, "text", ID))).count() == 0
+    named = odd_docs.withColumnsRenamed({"source": "words", "lang": "lines"})
+    assert quality.text_measures(named, "text", "words", "lines").count() == odd_docs.count()
+
+
+def test_a_bad_vote_counts_as_much_as_its_rule_is_trusted(spark):
+    # The first rule accuses texts; the others see two signs of prose. The same votes get another verdict
+    # where most accused texts lack one of those signs.
+    alone, together = (-1, 1, 1), (-1, 0, 0)
+    mistaken = {(0, 1, 1): 5000, alone: 30, together: 2}
+    trusted = {(0, 1, 1): 5000, alone: 30, (-1, 1, 0): 300, (-1, 0, 1): 300, together: 300}
+    kept = []
+    for patterns in (mistaken, trusted):
+        votes = spark.createDataFrame(list(patterns.items()), "votes array<int>, n int")
+        judged = quality.judge(votes.selectExpr("votes", "explode(sequence(1, n)) as i")).select("votes", "is_good").distinct()
+        kept.append({tuple(row["votes"]): row["is_good"] for row in judged.collect()})
+    assert kept[0][alone] and not kept[1][alone] and not kept[1][together] and kept[1][0, 1, 1]
 
 
 def test_toxic_severity_grows_with_telling_words(spark, odd_docs, no_docs):
@@ -162,6 +178,21 @@ def test_short_passwords_are_masked(spark):
     assert [found[i]["clean_text"] for i in range(len(texts))] == clean
 
 
+def test_identifiers_in_forms_of_their_own_stay(spark):
+    model = secret_scan.train(secret_scan.starter_findings(spark))
+    # Made-up identifiers: none of them is a credential, and the forest was fitted on none of these sentences.
+    commit, digest = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567", "9e107d9d372bb6826bd81d3542a419d6"
+    image = "iVBORw0KGgoAAAANSUhEUgAAAAUAAAAFCAYAAACNbyblAAAAHElEQVQI12P4//8/w38GIAXDIBKE0DHxgljNBAAO9TXL0Y4OHwAAAABJRU5ErkJggg=="
+    harmless = [
+        f"Yesterday we merged {commit} into main", f"This reverts {commit}.", f"{digest}  backup-2024.tar.gz\nnext", f"{digest} *notes.txt",
+        f'<img alt="dot" src="data:image/gif;base64,{image}">',
+        "Listen at https://www.music.example/playlist?list=PLrAXtmErZgOeiKm4sgNOknGvNjby9efdf today",
+    ]
+    docs = spark.createDataFrame(list(enumerate(harmless)), "doc_id long, text string")
+    found = by_id(secret_scan.scan(docs, "text", model, ID))
+    assert [found[i]["clean_text"] for i in range(len(harmless))] == harmless
+
+
 def test_mixture_meets_targets(spark, odd_docs, no_docs):
     rows = [(i, "word " * (i % 17 + 1), source) for i, source in enumerate(["a"] * 900 + ["b"] * 60 + ["c"] * 40 + [None] * 50)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -220,6 +251,10 @@ def test_least_squares_uses_up_a_solvable_histogram():
         ("\n".join(s + "." for k, s in licenses.SENTENCES.items() if k.startswith("bsd-")), ["BSD-3-Clause"]),
         ("\n".join(licenses.SENTENCES[k] + "." for k in ("mit-condition", "mit-grant")), []),
         ("Released under the MIT License\nMore text\n\nLicensed under the Apache License,\nVersion 2.0.", ["Apache-2.0", "MIT"]),
+        ("\n".join(f"{licenses.SENTENCES[f'bsd-{k}']}." for k in "grant source binary grant source binary endorse".split()),
+         ["BSD-3-Clause", "BSD-2-Clause"]),
+        ("This tool is not under the MIT License. It is not licensed under the Apache License, Version 2.0.", []),
+        ("It is no longer released under the MIT License but under the ISC License.", ["ISC"]),
         ("The license is lost.", []),
         (None, []),
         ("", []),
@@ -292,7 +327,42 @@ copies or substantial portions of the Software."""),
     ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0"),
     ("CC0-1.0", """To the extent possible under law, the person who associated CC0 with
 this work has waived all copyright and related or neighboring rights to this work."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("ISC", "Released under the ISC license"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"),
+    ("GPL-2.0-only", """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation."""),
+    ("GPL-2.0-or-later", """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version."""),
+    ("LGPL-2.1-only", """This library is free software; you can redistribute it and/or modify it under the terms of the
+GNU Lesser General Public License version 2.1 as published by the Free Software Foundation."""),
+    ("LGPL-2.1-or-later", """    This library is free software; you can redistribute it and/or
+    modify it under the terms of the GNU Lesser General Public
+    License as published by the Free Software Foundation; either
+    version 2.1 of the License, or (at your option) any later version."""),
+    ("LGPL-3.0-only", """it is free software: you can redistribute it and/or modify it under the terms of the
+GNU Lesser General Public License version 3 as published by the Free Software Foundation."""),
+    ("LGPL-3.0-or-later", """    it is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Lesser General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""),
+    ("AGPL-3.0-only", """it is free software: you can redistribute it and/or modify it under the terms of the
+GNU Affero General Public License version 3 as published by the Free Software Foundation."""),
+    ("AGPL-3.0-or-later", """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Affero General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""),
 ]
+for _license, _title in (("GPL-2.0", "General Public License, version 2"), ("LGPL-2.1", "Lesser General Public License, version 2.1"),
+                         ("LGPL-3.0", "Lesser General Public License, version 3"), ("AGPL-3.0", "Affero General Public License, version 3")):
+    NOTICES += [(f"{_license}-only", f"It is licensed under the GNU {_title}."),
+                (f"{_license}-or-later", f"It is licensed under the GNU {_title} or later.")]
+NOTICES += [(name, f"// SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES)]
 
 
 def test_every_rule_finds_its_notice(spark):
