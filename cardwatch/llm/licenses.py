@@ -4,7 +4,8 @@ A text is read as its words of lower-case letters and digits, so that line break
 comment signs and punctuation within a notice do not matter. Sentences that a
 licence notice is made of are mapped to their identifiers wherever they stand; a
 licence is found where the identifiers of its rule stand in the text in the
-rule's order, other text in between allowed. Built-in column functions only, and
+rule's order, other text in between allowed, before its first sentence starts
+another notice. Sentences that a text denies do not count. Built-in column functions only, and
 no shuffle: each text is handled where it is read.
 """
 
@@ -19,6 +20,16 @@ _GPL = "GNU General Public License"
 _GPL_FREE = f"free software: you can redistribute it and/or modify it under the terms of the {_GPL} as published by the" \
     " Free Software Foundation"
 
+# GNU licences other than version 3 of the general one: name, version.
+_GNU = {
+    "GPL-2.0": (_GPL, "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+_FREE = "free software: you can redistribute it and/or modify it under the terms of the"
+_BY = "as published by the Free Software Foundation"
+
 # Sentences of common licence notices, or the part of them that names no project or holder, by identifier.
 SENTENCES = {
     "apache-2.0-notice": "Licensed under the Apache License, Version 2.0",
@@ -64,6 +75,15 @@ SENTENCES = {
     "cc-by-nc-4.0-notice": "Licensed under CC BY-NC 4.0",
     "cc-by-nc-4.0-name": "Creative Commons Attribution-NonCommercial 4.0 International",
     "cc0-notice": "has waived all copyright and related or neighboring rights to",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+    " hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-name": "under the ISC License",
+    "unlicense-notice": "This is free and unencumbered software released into the public domain",
+    **{f"{name.lower()}-only-free": f"{_FREE} {title} version {v} {_BY}" for name, (title, v) in _GNU.items()},
+    **{f"{name.lower()}-only-notice": f"licensed under the {title}, version {v}" for name, (title, v) in _GNU.items()},
+    **{f"{name.lower()}-or-later-free": f"{_FREE} {title} {_BY}, either version {v} of the License, or (at your option) any later version"
+       for name, (title, v) in _GNU.items()},
+    **{f"{name.lower()}-or-later-notice": f"licensed under the {title}, version {v} or later" for name, (title, v) in _GNU.items()},
 }
 
 # A licence is found where its sentences stand in this order. The longest rule of a licence comes first.
@@ -80,7 +100,19 @@ RULES = [
     ("MPL-2.0", ["mpl-2.0-notice"]),
     *[(f"CC-{kind}-4.0", [f"cc-{kind.lower()}-4.0-{part}"]) for kind in ("BY", "BY-SA", "BY-NC") for part in ("notice", "name")],
     ("CC0-1.0", ["cc0-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-name"]),
+    ("Unlicense", ["unlicense-notice"]),
+    *[(f"{name}-{which}", [f"{name.lower()}-{which}-{part}"])
+      for name in _GNU for which in ("only", "or-later") for part in ("free", "notice")],
 ]
+# Source files may name their licence on one line.
+for _name in dict.fromkeys(name for name, _ in RULES):
+    SENTENCES[f"spdx-{_name.lower()}"] = f"SPDX-License-Identifier: {_name}"
+    RULES.append((_name, [f"spdx-{_name.lower()}"]))
+
+# Words before a sentence that deny it.
+_DENIED = r"(?<!\b(?:not|never|no longer) (?:(?:licensed|released|distributed|available|published) )?)"
 
 
 def normalised(sentence: str) -> str:
@@ -99,8 +131,9 @@ def find_licenses(
 
     ``sentence_ids`` lists the known sentences in text order, of overlapping ones
     the first and longest. ``licenses`` holds each licence once, in the rules'
-    order, and is empty where none is found (as for a null text). Where a rule
-    holds all sentences of another rule and more, only the fuller one counts.
+    order, and is empty where none is found (as for a null text). A notice ends
+    where the rule's first sentence stands again. Where it fits a rule and also a
+    longer one that starts alike, only the longer one counts.
     ``sentences`` and ``rules`` are short lists that travel with the plan.
     """
     known = F.create_map(*[F.lit(x) for key, s in sentences.items() for x in (normalised(s), key)])
@@ -112,16 +145,30 @@ def find_licenses(
     words = F.when(hint, F.regexp_replace(F.lower("__text"), "[^a-z0-9]+", " "))
     # The longest sentence first: one may begin another.
     wanted = "|".join(sorted({normalised(s) for s in sentences.values()}, key=len, reverse=True))
-    pieces = chosen.select(*names, F.regexp_extract_all(words, F.lit(rf"\b(?:{wanted})\b"), F.lit(0)).alias("pieces"))
+    pieces = chosen.select(*names, F.regexp_extract_all(words, F.lit(rf"{_DENIED}\b(?:{wanted})\b"), F.lit(0)).alias("pieces"))
     ids = F.transform("pieces", lambda s: F.try_element_at(known, s))
     listed = pieces.select(*names, F.coalesce(ids, F.array().cast("array<string>")).alias("sentence_ids"))
-    text_ids = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     matches = []
     for name, rule in rules:
-        fuller = [more for _, more in rules if set(more) > set(rule)]
-        holds = lambda order: text_ids.rlike(" " + " (?:.* )?".join(re.escape(i) for i in order) + " ")
-        hit = holds(rule)
-        for more in fuller:
-            hit = hit & ~holds(more)
+        if len(rule) == 1:
+            hit = F.array_contains("sentence_ids", rule[0])
+        else:
+            fuller = [more for _, more in rules if more[0] == rule[0] and set(more) > set(rule)]
+            hit = F.exists(_notices(rule[0]), lambda notice: _fits(notice, rule, fuller))
         matches.append(F.when(hit, F.lit(name)))
     return listed.withColumn("licenses", F.array_distinct(F.array_compact(F.array(*matches))))
+
+
+def _notices(first: str) -> Column:
+    """What follows each ``first`` in the list of sentences up to the next one, with every identifier between blanks."""
+    joined = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
+    parts = F.split(joined, f" {re.escape(first)} ", -1)
+    return F.slice(parts, F.lit(2), F.size(parts))
+
+
+def _fits(notice: Column, rule: list[str], fuller: list[list[str]]) -> Column:
+    holds = lambda order: notice.rlike(".*".join(f" {re.escape(i)} " for i in order[1:]))
+    hit = holds(rule)
+    for more in fuller:
+        hit = hit & ~holds(more)
+    return hit
