@@ -23,7 +23,7 @@ MASK = "[SECRET]"
 
 # Words that often stand beside credentials, and beside harmless identifiers.
 SECRET_WORDS = "api[_ -]?key|token|secret|passw(or)?d|pwd|credential|authorization|bearer|private[_ -]?key"
-HARMLESS_WORDS = "commit|sha-?[0-9]*|checksum|digest|hash|version|uuid|guid|etag|revision|example|sample|phone|card"
+HARMLESS_WORDS = "commit|merged?|reverts?|reverted|checkout|cherry-pick|parent|tree|branch|md5(sum)?|sha-?[0-9]*|checksum|digest|hash|version|uuid|guid|etag|revision|example|sample|phone|card"
 # A candidate is the password of an address, ...
 _ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]{6,}(?=@)"
 # ... a value of 6 or more characters assigned to a secret word (the first two tests only save time), ...
@@ -59,6 +59,9 @@ FEATURES = {
     "word": "cast(c.value rlike '^[A-Za-z]?[a-z]+$' as int)",
     "code": "cast(c.value rlike '^[$%][{(A-Z]|^<|[(\\\\[]|^[*.x#-]+$|^[A-Za-z_]+([.][A-Za-z_]+)+$' as int)",
     "secret_word": f"cast(lower(c.before) rlike '({SECRET_WORDS})[^a-z]*$' as int)",
+    "link": "cast(c.before rlike '(https?:/|www[.])[^ \"]*$' as int)",
+    "inline": "cast(c.before rlike 'base64, *$|integrity=.sha[0-9]+-$' or c.value rlike '^sha[0-9]+-' as int)",
+    "file_behind": "cast(c.behind rlike '^ [ *]?[^ ]*[A-Za-z0-9_-][.][a-z][a-z0-9]{0,4}([ ,;)\\\\n]|$)' as int)",
     "harmless_word": f"cast(lower(c.before) rlike '({HARMLESS_WORDS})[^a-z]*$' as int)",
 }
 
@@ -71,6 +74,7 @@ def starter_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
     """
     hex40, hex64 = "sha1(string(id))", "sha2(string(id), 256)"
     base64 = "translate(base64(unhex(sha2(string(id), 256))), '+/=', 'xYz')"
+    long64 = f"repeat({base64}, 6)"
     pick = lambda turn, options: (
         f"element_at(split('{options}', ' '), int(1 + pmod(xxhash64(id, {turn}), {len(options.split())})))")
     nouns = "horse river dragon correct battery staple summer monkey purple winter silver falcon tiger orange pass"
@@ -113,6 +117,18 @@ def starter_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
         (blank, "https://user:", "@example.com", 0),
         (hex40, "commit ", " fixed", 0),
         (hex64, "sha256: ", "", 0),
+        *[(hex40, before, behind, 0) for before, behind in (("merged ", " into main"), ("git checkout ", ""), ("parent ", ""))],
+        *[(digest, "", behind, 0) for digest in ("md5(string(id))", hex40, hex64)
+          for behind in ("  release.tar.gz", " *setup.exe", "  ./docs/guide.pdf")],
+        (long64, 'src="data:image/png;base64,', '"', 0),
+        (long64, "url(data:font/woff2;base64,", ")", 0),
+        (f"substr({base64}, 1, 34)", "https://video.example.com/playlist?list=", " for", 0),
+        (f"substr({base64}, 1, 22)", "see https://www.example.com/watch?id=", "", 0),
+        (f"substr({base64}, 1, 32)", "https://docs.example.com/d/", " and", 0),
+        (hex40, "https://api.example.com/v1?api_key=", " for", 1),
+        (f"substr({base64}, 1, 32)", "https://api.example.com/list?token=", "", 1),
+        (hex40, "", " and", 1),
+        (f"substr({base64}, 1, 40)", "", " ", 1),
         (f"concat(substr({hex40}, 1, 8), '-', substr({hex40}, 9, 4), '-4', substr({hex40}, 14, 3), '-a', substr({hex40}, 18, 3), '-', substr({hex40}, 21, 12))", "uuid ", " was", 0),
         ("concat('4', substr(string(1000000000000000 + pmod(xxhash64(id), 899999999999999)), 2))", "the ", " on", 0),
         ("concat('your-token-here-', string(id))", 'token = "', '"', 0),
