@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -59,6 +60,16 @@ def tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]
     def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(batches):
             yield result
-            pa.default_memory_pool().release_unused()
+            del result
+            _give_back()
+        _give_back()
 
     return tidied
+
+
+def _give_back() -> None:
+    """Return freed memory to the system: Arrow's, and where the C library can do so (on Linux) all other."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
