@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import audit, reconcile, warehouse
+from cardwatch.operators import audit, reconcile, spending, warehouse
 from cardwatch.plans.common import ledger, topic
 from cardwatch.plans.ledgers import screen_and_store_run
 from cardwatch.session import work_dir
@@ -131,6 +131,16 @@ def spend_after_alert(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.spend_after_alert(ledger(spark, folder, "valid"), ledger(spark, folder, "fraud"))
 
 
+def unusual_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored valid payments far above the cardholder's own earlier ones."""
+    return spending.unusual_spend(ledger(spark, folder, "valid"))
+
+
+def compromise_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Store types and countries whose customers had payments blocked afterwards."""
+    return spending.compromise_points(ledger(spark, folder, "valid"), ledger(spark, folder, "fraud"))
+
+
 def ledger_audit_trail_check(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.audit_trail_check(ledger(spark, folder, "valid"), "valid").unionByName(
         reconcile.audit_trail_check(ledger(spark, folder, "fraud"), "fraud")
