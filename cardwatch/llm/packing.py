@@ -32,7 +32,7 @@ BLOCK = 4096
 _CHOICES = 4
 _ID_BYTES = 4
 # Text encoded at once, about.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 
 
 def combinations(counts: np.ndarray) -> np.ndarray:

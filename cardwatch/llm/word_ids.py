@@ -19,7 +19,7 @@ _ID_BYTES = 4
 # Words encoded in one call.
 _WORDS = 1 << 15
 # Bytes of words and their ids after which a Python worker starts afresh.
-_REMEMBERED = 1 << 25
+_REMEMBERED = 1 << 24
 
 
 class WordIds:
