@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,47 +137,56 @@ def conflicting_resends(raw: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(raw: DataFrame, allowance_minutes: int = 30, bucket_seconds: int = 60) -> DataFrame:
+def _highest_before(rows: DataFrame, value: str, levels: list[list[str]]) -> DataFrame:
+    """The largest ``value`` of all earlier groups, as ``_before``, for each group of ``rows``.
+
+    ``levels`` names the columns that order the groups, the coarsest level
+    first. Groups are put in order only within their group of the level above,
+    and what came before that one is carried down.
+    """
+    outer, keys = sum(levels[:-1], []), sum(levels, [])
+    groups = rows.groupBy(*keys).agg(F.max(value).alias("_highest"))
+    earlier = Window.partitionBy(*outer).orderBy(*levels[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    inside = groups.withColumn("_before", F.max("_highest").over(earlier))
+    if not outer:
+        return inside.drop("_highest")
+    above = _highest_before(groups, "_highest", levels[:-1])
+    above = above.select(*[F.col(c).alias(f"{c}_above") for c in outer], F.col("_before").alias("_carried"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"{c}_above")) for c in outer])
+    return inside.join(above, same, "left").select(*keys, F.greatest("_before", "_carried").alias("_before"))
+
+
+def late_arrivals(raw: DataFrame, allowance_minutes: int = 30) -> DataFrame:
     """Transactions arriving more than the allowance behind the event time already seen.
 
     Stream order is (broker_time, msg_partition, msg_offset). ``seen_max``,
     the largest event time of all strictly earlier transactions, is a prefix
-    maximum over the whole topic. It is computed without a global sort: rows
-    are cut into broker-time buckets, each bucket's maximum is aggregated
-    (small table, one row per bucket), prefix maxima over buckets come from a
-    window over that small table, and inside a bucket a running maximum over
-    the earlier rows of the same bucket completes it.
+    maximum over the whole topic, taken in levels: minutes, hundredths of a
+    second within a minute, then runs of at most 4,096 offsets that one
+    partition received at one instant. Only the rows of such a run are sorted
+    together, so neither a busy minute nor a bulk upload lands in one task.
     """
     tx = transactions(raw)
-    size = bucket_seconds * 1_000_000
-    micros = F.unix_micros(F.col("broker_time"))
-    tx = tx.withColumn("_bucket", micros - F.pmod(micros, F.lit(size)))
-    per_bucket = tx.groupBy("_bucket").agg(F.max("event_time").alias("_bmax"))
-    before = per_bucket.select(
-        "_bucket",
-        F.max("_bmax")
-        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prev_max"),
-    )
-    order = Window.partitionBy("_bucket").orderBy("broker_time", "msg_partition", "msg_offset")
-    within = tx.withColumn(
-        "_in_max", F.max("event_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    joined = within.join(before, "_bucket", "left")
-    seen = F.greatest(F.col("_prev_max"), F.col("_in_max"))
+    micros = F.unix_micros("broker_time")
+    tx = tx.withColumns({
+        "_minute": F.floor(micros / 60_000_000),
+        "_slot": F.floor(micros / 10_000),
+        "_run": F.shiftright("msg_offset", 12),
+    })
+    run = ["broker_time", "msg_partition", "_run"]
+    levels = [["_minute"], ["_slot"], run]
+    keys = sum(levels, [])
+    before = _highest_before(tx, "event_time", levels)
+    before = before.select(*[F.col(c).alias(f"{c}_of") for c in keys], "_before")
+    order = Window.partitionBy(*keys).orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    within = tx.withColumn("_in_run", F.max("event_time").over(order))
+    joined = within.join(before, reduce(and_, [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in keys]), "left")
     allowance = F.expr(f"INTERVAL {allowance_minutes} MINUTES")
-    out = joined.withColumn("seen_max", seen).filter(
+    late = joined.withColumn("seen_max", F.greatest("_before", "_in_run")).where(
         F.col("event_time") < F.col("seen_max") - allowance
     )
-    return out.select(
-        "msg_partition",
-        "msg_offset",
-        "broker_time",
-        "transaction_id",
-        "user_id",
-        "event_time",
-        "seen_max",
-        ((F.unix_micros("seen_max") - F.unix_micros("event_time")) / F.lit(1e6)).alias(
-            "lateness_seconds"
-        ),
+    behind = F.unix_micros("seen_max") - F.unix_micros("event_time")
+    return late.select(
+        "msg_partition", "msg_offset", "broker_time", "transaction_id", "user_id", "event_time", "seen_max",
+        (behind / F.lit(1e6)).alias("lateness_seconds"),
     )
