@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.payload import decode_json_object, parse_instant
-from cardwatch.operators.decode import decode_messages, transactions
+from cardwatch.operators.decode import decode_messages
 from cardwatch.sources.schemas import TX_FIELDS
 
 _MISSING = ["transaction_id", "user_id", "amount", "location", "merchant_category"]
@@ -156,8 +156,8 @@ def _highest_before(rows: DataFrame, value: str, levels: list[list[str]]) -> Dat
     return inside.join(above, same, "left").select(*keys, F.greatest("_before", "_carried").alias("_before"))
 
 
-def late_arrivals(raw: DataFrame, allowance_minutes: int = 30) -> DataFrame:
-    """Transactions arriving more than the allowance behind the event time already seen.
+def late_arrivals(tx: DataFrame, allowance_minutes: int = 30) -> DataFrame:
+    """Screened transactions that arrive more than the allowance behind the event time already seen.
 
     Stream order is (broker_time, msg_partition, msg_offset). ``seen_max``,
     the largest event time of all strictly earlier transactions, is a prefix
@@ -165,8 +165,8 @@ def late_arrivals(raw: DataFrame, allowance_minutes: int = 30) -> DataFrame:
     second within a minute, then runs of at most 4,096 offsets that one
     partition received at one instant. Only the rows of such a run are sorted
     together, so neither a busy minute nor a bulk upload lands in one task.
+    ``tx`` is read once for each level and should be a stored table.
     """
-    tx = transactions(raw)
     micros = F.unix_micros("broker_time")
     tx = tx.withColumns({
         "_minute": F.floor(micros / 60_000_000),

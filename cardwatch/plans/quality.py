@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import latency, profile, quality
-from cardwatch.plans.common import ALERT_TOPIC, topic
+from cardwatch.plans.common import ALERT_TOPIC, topic, tx
+from cardwatch.session import work_dir
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +22,11 @@ def conflicting_resends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_arrivals(topic(spark, folder))
+    """Transactions more than half an hour behind; the topic is decoded once, into a table of this run."""
+    path = f"{work_dir(spark, 'late_arrivals')}/screened"
+    columns = ["msg_partition", "msg_offset", "broker_time", "transaction_id", "user_id", "event_time"]
+    tx(spark, folder).select(columns).write.parquet(path)
+    return quality.late_arrivals(spark.read.parquet(path))
 
 
 def message_field_profile(spark: SparkSession, folder: str) -> DataFrame:

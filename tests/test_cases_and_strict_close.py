@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import quality, rules
+from cardwatch.operators.decode import transactions
 from cardwatch.plans import screening, strict_close
 from cardwatch.sources.schemas import TOPIC_SCHEMA
 from cardwatch.streaming import cases
@@ -82,7 +83,7 @@ def test_late_arrivals_with_bulk_uploads(spark):
         if seen and time < seen - dt.timedelta(minutes=30):
             expected[(part, offset)] = (seen - time).total_seconds()
         seen = max(seen or time, time)
-    late = quality.late_arrivals(_topic(spark, messages)).collect()
+    late = quality.late_arrivals(transactions(_topic(spark, messages))).collect()
     assert len(late) == len(expected)
     assert {(r["msg_partition"], r["msg_offset"]): r["lateness_seconds"] for r in late} == expected
 
