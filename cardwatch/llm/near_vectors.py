@@ -23,13 +23,15 @@ from cardwatch.llm.components import connected_components
 from cardwatch.llm.tables import stored
 
 # Vectors of a block, about; cells at most; vectors looked at to place the centres.
-BLOCK = 2048
+BLOCK = 16_384
 _CELLS = 256
 _SAMPLE = 20_000
 # A node is split only if this many smaller balls cover it.
 _NET = 32
 _LEAF = 256
 _SLACK = 1e-9
+# Cosines held at once.
+_PRODUCTS = 1 << 22
 
 
 @dataclass
@@ -81,8 +83,11 @@ def linked_rows(x: np.ndarray, y: np.ndarray, a: _Node, b: _Node, cosine: float)
     if apart - a.radius - b.radius > np.sqrt(2 - 2 * cosine) + _SLACK:
         return
     if not a.children and not b.children:
-        i, j = np.nonzero(x[a.rows] @ y[b.rows].T >= cosine)
-        yield a.rows[i], b.rows[j]
+        others, step = y[b.rows].T, max(1, _PRODUCTS // len(b.rows))
+        for start in range(0, len(a.rows), step):
+            some = a.rows[start : start + step]
+            i, j = np.nonzero(x[some] @ others >= cosine)
+            yield some[i], b.rows[j]
     elif a.children and (not b.children or a.radius >= b.radius):
         for child in a.children:
             yield from linked_rows(x, y, child, b, cosine)
@@ -91,9 +96,10 @@ def linked_rows(x: np.ndarray, y: np.ndarray, a: _Node, b: _Node, cosine: float)
             yield from linked_rows(x, y, a, child, cosine)
 
 
-def _labels(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The smallest row number reachable from each row over the links (i, j)."""
-    labels = np.arange(size)
+def _joined(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``labels``, the smallest row number reachable from each row, after the links (i, j) are added."""
+    # Earlier links live on as one link from each row to its label.
+    i, j = np.concatenate([i, np.arange(len(labels))]), np.concatenate([j, labels])
     while True:
         before = labels.copy()
         np.minimum.at(labels, i, before[j])
@@ -140,33 +146,43 @@ def _block_links(classes: DataFrame, cosine: float) -> DataFrame:
         if a["cell"] <= b["cell"]
         and np.linalg.norm(centers[a["cell"]] - centers[b["cell"]]) - a["radius"] - b["radius"] <= radius
     ]
-    split = spark.createDataFrame([(int(r["cell"]), -(-r["size"] // BLOCK)) for r in sizes], "cell long, blocks long")
-    number = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    blocks = cells.join(F.broadcast(split), "cell").join(classes, "id").groupBy("cell", number.alias("number"))
-    blocks = stored(blocks.agg(F.collect_list(F.struct("id", "copies", "vector")).alias("rows")), "blocks")
-    left = blocks.toDF("cell_a", "number_a", "a")
-    right = blocks.toDF("cell_b", "number_b", "b")
-    near_cells = F.broadcast(spark.createDataFrame(near, "cell_a long, cell_b long"))
-    pairs = left.join(near_cells, "cell_a").join(right, "cell_b")
-    # Dealt by what names a pair, so that a task that runs again gets the same pairs in any row order.
-    pairs = pairs.where("cell_a < cell_b or number_a <= number_b").repartition(
-        max(1, len(near)), "cell_a", "number_a", "cell_b", "number_b")
-    pairs = pairs.select(
-        ((F.col("cell_a") == F.col("cell_b")) & (F.col("number_a") == F.col("number_b"))).alias("same"), "a", "b")
+    # Each cell's blocks are numbered on from those of the cells before it.
+    counts = [-(-r["size"] // BLOCK) for r in sizes]
+    reachable = {int(r["cell"]): [] for r in sizes}
+    for cell, other in near:
+        reachable[cell].append(other)
+    split = spark.createDataFrame(
+        [(int(r["cell"]), n, sum(counts[:at]), reachable[int(r["cell"])]) for at, (r, n) in enumerate(zip(sizes, counts))],
+        "cell long, blocks long, first long, near array<long>")
+    number = F.col("first") + F.pmod(F.xxhash64("id"), F.col("blocks"))
+    blocks = cells.join(F.broadcast(split), "cell").join(classes, "id").groupBy(number.alias("number"))
+    blocks = blocks.agg(F.first("cell").alias("cell"), F.first("near").alias("near"),
+                        F.collect_list(F.struct("id", "copies", "vector")).alias("rows"))
+    # One block per partition. The tasks of a cartesian product read their two blocks where they lie:
+    # what is shuffled grows with the vectors, not with the pairs of blocks.
+    blocks = stored(blocks, "blocks").repartitionById(sum(counts), F.col("number").cast("int"))
+    left, right = blocks.toDF("number_a", "cell_a", "near_a", "a"), blocks.drop("near").toDF("number_b", "cell_b", "b")
+    close = F.expr("array_contains(near_a, cell_b) and (cell_a < cell_b or number_a <= number_b)")
+    pairs = left.join(right.hint("shuffle_replicate_nl"), close)
+    pairs = pairs.select((F.col("number_a") == F.col("number_b")).alias("same"), "a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 (ids, copies, x), (ids_b, copies_b, y) = (_unpack(batch.column(c)[row].values) for c in (1, 2))
                 same = batch.column(0)[row].as_py()
-                found = list(linked_rows(x, y, build_tree(x), build_tree(y), cosine))
-                i, j = (np.concatenate([f[side] for f in found] or [np.zeros(0, int)]) for side in (0, 1))
-                if same:
-                    i, j = i[i < j], j[i < j]
-                else:
-                    j, ids, copies = j + len(ids), np.concatenate([ids, ids_b]), np.concatenate([copies, copies_b])
-                linked = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-                root, some = ids[_labels(len(ids), i, j)], linked > 0
+                shift = 0 if same else len(ids)
+                if not same:
+                    ids, copies = np.concatenate([ids, ids_b]), np.concatenate([copies, copies_b])
+                linked, labels = np.zeros(len(ids)), np.arange(len(ids))
+                for i, j in linked_rows(x, y, build_tree(x), build_tree(y), cosine):
+                    if same:
+                        i, j = i[i < j], j[i < j]
+                    if len(i):
+                        j = j + shift
+                        linked += np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+                        labels = _joined(labels, i, j)
+                root, some = ids[labels], linked > 0
                 columns = [pa.array(ids[some], id_type), pa.array(linked[some].astype(np.int64)), pa.array(root[some], id_type)]
                 yield pa.record_batch(columns, ["id", "linked", "root"])
 

@@ -35,9 +35,12 @@ def test_block_pairs_are_dealt_by_their_names(spark):
     # A random deal differs when a task runs again on rows in another order.
     rows = [(i, 1, [float(i), 1.0]) for i in range(10)]
     classes = spark.createDataFrame(rows, "id long, copies long, vector array<double>")
-    plan = near_vectors._block_links(classes, 0.95)._jdf.queryExecution().optimizedPlan().toString()
-    deal = next(line for line in plan.splitlines() if "RepartitionByExpression" in line)
-    assert "rand(" not in plan and all(name in deal for name in ("cell_a", "number_a", "cell_b", "number_b"))
+    plan = near_vectors._block_links(classes, 0.95)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    deals = [at for at, line in enumerate(plan) if "Repartition" in line]
+    assert not any("rand(" in line for line in plan) and all("number" in plan[at] for at in deals)
+    # Each side's blocks are dealt below the join; the pairs above it are not shuffled.
+    join = next(at for at, line in enumerate(plan) if "Join" in line)
+    assert len(deals) == 2 and min(deals) > join
 
 
 def test_pipeline_keeps_columns_and_handles_odd_rows(spark, odd_docs, no_docs, tmp_path):
