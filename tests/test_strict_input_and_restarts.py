@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from cardwatch.session import disk_state
 from cardwatch.functions.payload import decode_json_object, parse_instant
 from cardwatch.operators import ledger, rules, warehouse
 from cardwatch.sources.ledger_store import LedgerStore
@@ -92,3 +93,15 @@ def test_backfill_covers_periods_of_both_ledgers(spark, tmp_path):
     missing = warehouse.export_backfill(valid, str(tmp_path), other=fraud)
     assert missing and len(missing) == 2
     assert warehouse.read_export(spark, str(tmp_path)).count() == 1
+
+
+def test_streams_start_with_about_one_state_partition_per_core(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        with disk_state(spark):
+            assert int(spark.conf.get(key)) == max(8, spark.sparkContext.defaultParallelism)
+        assert spark.conf.get(key) == "200"
+    finally:
+        spark.conf.set(key, before)
