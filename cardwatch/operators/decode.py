@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.payload import decode_json_object, parse_instant, payload_text
+from cardwatch.functions.payload import decode_json_object, parse_instant, payload_text, with_json_object
 from cardwatch.sources.schemas import ALERT_FIELDS, TX_COLUMNS, TX_FIELDS, VALID_FIELDS
 
 _TOPIC_COLUMNS = ["msg_partition", "msg_offset", "broker_time"]
@@ -23,8 +23,7 @@ def decode_messages(raw: DataFrame, fields=TX_FIELDS) -> DataFrame:
     Parquet scan of later steps reads it once.
     """
     keep = [c for c in _TOPIC_COLUMNS if c in raw.columns]
-    decoded = raw.select(*keep, decode_json_object(F.col("payload"), fields).alias("_d"))
-    return decoded.select(*keep, "_d.*")
+    return with_json_object(raw.select(*keep, "payload"), "payload", fields)
 
 
 def with_event_time(decoded: DataFrame) -> DataFrame:

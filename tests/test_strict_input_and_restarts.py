@@ -6,9 +6,10 @@ import json
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from cardwatch.session import disk_state
 from cardwatch.functions.payload import decode_json_object, parse_instant
 from cardwatch.operators import ledger, rules, warehouse
+from cardwatch.operators.decode import transactions
+from cardwatch.session import disk_state
 from cardwatch.sources.ledger_store import LedgerStore
 from cardwatch.sources.schemas import TOPIC_SCHEMA, ledger_schema
 from cardwatch.sources.tables import stream_topic
@@ -105,3 +106,11 @@ def test_streams_start_with_about_one_state_partition_per_core(spark):
         assert spark.conf.get(key) == "200"
     finally:
         spark.conf.set(key, before)
+
+
+def test_filters_do_not_repeat_the_json_parse(spark, tmp_path):
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(str(tmp_path / "topic"))
+    raw = spark.read.schema(TOPIC_SCHEMA).parquet(str(tmp_path / "topic"))
+    plan = rules.high_value(transactions(raw))._jdf.queryExecution().optimizedPlan().toString()
+    # One parse of every message, and one of those that it flags.
+    assert plan.count("from_json") == 2
