@@ -11,7 +11,7 @@ incrementally with ``foreachBatch`` over two small tables below ``root``:
   every count.
 
 A batch's new payloads are found by anti-joining its distinct digests with
-``seen`` (restricted first to the batch's ids by a semi join); ids that
+``seen``; ids that
 appear for the first time, or reach a second distinct payload, are counted
 from the same join. The summary at any time is the sum of the deltas.
 Batches are keyed by the checkpoint's query id and epoch, and written with overwrite, so a retried batch
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.operators.quality import QUALITY_COLUMNS, payload_copies, quality_counts
+from cardwatch.operators.quality import QUALITY_COLUMNS, quality_counts
 from cardwatch.sources.tables import read_if_written, stream_id
 
 _FLAGS = [
@@ -53,18 +53,19 @@ def update_batch(root: str, checkpoint: str):
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"{stream_id(spark, checkpoint)}-{epoch_id:012d}"
-        copies = payload_copies(batch).withColumn("digest", _digest(F.col("payload")))
-        counted = quality_counts(copies, keep=("digest",))
-        counted = counted.persist()
+        # Payloads stay where they are read: only digests, ids and counts are shuffled, once for all steps below.
+        messages = batch.select("payload", _digest(F.col("payload")).alias("digest"), F.lit(1).alias("copies"))
+        flagged = quality_counts(messages, keep=("digest",))
+        sums = [F.sum(c).alias(c) for c in ["rows", *_FLAGS]]
+        counted = flagged.groupBy("digest").agg(F.max("transaction_id").alias("transaction_id"), *sums).persist()
         try:
             seen = _read_or_none(spark, f"{root}/seen", tag)
-            batch_keys = counted.select("digest", "transaction_id").distinct()
+            batch_keys = counted.select("digest", "transaction_id")
             if seen is None:
                 new_payloads = batch_keys
                 prior = spark.createDataFrame([], "transaction_id string, prior long")
             else:
-                seen_here = seen.join(batch_keys.select("digest"), "digest", "left_semi")
-                new_payloads = batch_keys.join(seen_here.select("digest"), "digest", "left_anti")
+                new_payloads = batch_keys.join(seen.select("digest"), "digest", "left_anti")
                 prior = (
                     seen.join(new_payloads.select("transaction_id").distinct(), "transaction_id", "left_semi")
                     .groupBy("transaction_id")
