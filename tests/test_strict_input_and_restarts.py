@@ -14,6 +14,7 @@ from cardwatch.sources.ledger_store import LedgerStore
 from cardwatch.sources.schemas import TOPIC_SCHEMA, ledger_schema
 from cardwatch.sources.tables import stream_topic
 from cardwatch.streaming.ledger_writer import start_ledger_writer
+from cardwatch.streaming.screening import suspicious_windows_stream
 
 
 def test_only_one_whole_json_object_is_decoded(spark):
@@ -108,6 +109,17 @@ def test_streams_start_with_about_one_state_partition_per_core(spark):
         spark.conf.set(key, before)
 
 
+def test_restarts_read_snapshots_of_the_state(spark, tmp_path):
+    spark.createDataFrame([_message("a", 0)], TOPIC_SCHEMA).write.parquet(f"{tmp_path}/in")
+    windows = suspicious_windows_stream(transactions(stream_topic(spark, f"{tmp_path}/in")))
+    writer = windows.writeStream.format("parquet").option("path", f"{tmp_path}/out").trigger(availableNow=True)
+    with disk_state(spark):
+        query = writer.option("checkpointLocation", f"{tmp_path}/checkpoint").start()
+    query.awaitTermination()
+    kept = {file.suffix for file in (tmp_path / "checkpoint" / "state").rglob("[0-9]*.*")}
+    assert ".zip" in kept and ".changelog" not in kept
+
+
 def test_filters_do_not_repeat_the_json_parse(spark, tmp_path):
     spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(str(tmp_path / "topic"))
     raw = spark.read.schema(TOPIC_SCHEMA).parquet(str(tmp_path / "topic"))
