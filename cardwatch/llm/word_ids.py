@@ -39,16 +39,15 @@ class WordIds:
     def _forget(self) -> None:
         self.words, self.coded = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def _learn(self, words: pa.Array) -> None:
-        """Remember the ids of new words, each with a space before it.
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The ids of new words, each with a space before it.
 
         They are encoded in long lines: the tokens that start with a space tell the words apart.
         """
         known = words.to_pylist()
         lines = (" " + " ".join(known[at : at + _WORDS]) for at in range(0, len(known), _WORDS))
         ids = np.concatenate([self._ids([line])[0] for line in lines])
-        coded = _binaries(ids, np.append(np.flatnonzero(self.opens[ids]), len(ids)))
-        self.words, self.coded = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.coded, coded])
+        return _binaries(ids, np.append(np.flatnonzero(self.opens[ids]), len(ids)))
 
     def _ids(self, parts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
@@ -81,14 +80,25 @@ class WordIds:
         distinct = pc.if_else(pa.array(apart), distinct, "x")
         if self.words.nbytes + self.coded.nbytes > _REMEMBERED:
             self._forget()
-        new = distinct.filter(pc.invert(pc.is_in(distinct, self.words)))
-        if len(new):
-            self._learn(new.unique())
-        places = pc.index_in(distinct, self.words).to_numpy()
+        places = pc.index_in(distinct, self.words)
+        unknown = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False))
+        places = pc.fill_null(places, 0).to_numpy().copy()
+        known = self.coded
+        if len(unknown):
+            new = distinct.take(pa.array(unknown)).dictionary_encode()
+            numbers = new.indices.to_numpy()
+            learned = self._learn(new.dictionary)
+            places[unknown] = len(known) + numbers
+            known = pa.concat_arrays([known, learned])
+            # Most words are rare: only those met again are worth remembering, as every call searches the memory.
+            uses = np.bincount(coded.indices.to_numpy(), minlength=len(distinct))[unknown]
+            often = pa.array(np.bincount(numbers, uses) > 1)
+            self.words = pa.concat_arrays([self.words, new.dictionary.filter(often)])
+            self.coded = pa.concat_arrays([self.coded, learned.filter(often)])
         # A text's first word has no space before it.
         firsts = self._ids(words.take(pa.array(bounds[:-1])).to_pylist())
         firsts = _binaries(np.concatenate(firsts), np.cumsum([0, *map(len, firsts)]))
-        table = pa.concat_arrays([self.coded.take(pa.array(places)), firsts])
+        table = pa.concat_arrays([known.take(pa.array(places)), firsts])
         codes = coded.indices.to_numpy().copy()
         codes[bounds[:-1]] = len(distinct) + np.arange(len(texts))
         ids = table.take(pa.array(codes))

@@ -236,6 +236,14 @@ def test_packed_pieces_give_back_every_document(spark, odd_docs, no_docs):
     assert packing.pack(no_docs, "doc_id", "text", path).count() == 0
 
 
+def test_only_repeated_words_are_remembered():
+    words = WordIds(tokenizer_file("byte_bpe_50k.json"))
+    texts = pa.array(["one two three two", "four two"])
+    first = words.encode(texts)
+    assert words.words.to_pylist() == ["two"]
+    assert words.encode(texts) == first
+
+
 def test_least_squares_uses_up_a_solvable_histogram():
     lengths = [100, 924] * 30 + [300, 300, 424] * 20
     sequences, left = packing.plan_block(lengths)
