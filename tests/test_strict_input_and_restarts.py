@@ -49,6 +49,15 @@ def test_instant_with_line_break_is_refused(spark):
     assert [r[0] is None for r in rows.select(parse_instant(F.col("t"))).collect()] == [False, True]
 
 
+def test_instants_with_and_without_a_zone(spark):
+    texts = ["2026-03-02T10:00:00", "2026-03-02 10:00:00.5", "2026-03-02T10:00:00.123456", "2026-03-02T10:00:00Z",
+             "2026-03-02T12:00:00+02:00", "2026-03-02T08:30:00.25-01:30", "2026-03-02", "10:00+02:00", "Z", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_micros(parse_instant(F.col("t"))))
+    ten = 1_772_445_600_000_000
+    assert [r[0] for r in found.collect()] == [
+        ten, ten + 500_000, ten + 123_456, ten, ten, ten + 250_000, None, None, None, None, None]
+
+
 def test_one_pass_screening_equals_both_rules(spark):
     at = dt.datetime(2026, 3, 2, 10, 1)
     rows = [("a", "U1", at, 9000.0, "Peru"), ("b", "U1", at, 5.0, "Chile"), ("c", None, at, 6000.0, "Peru"), ("d", "U2", at, None, None)]
